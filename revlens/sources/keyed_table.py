@@ -1,0 +1,93 @@
+"""A parquet table keyed by some columns that accepts last-writer-wins upserts.
+
+Rows live in ``n_buckets`` hash partitions of the key (``_bucket``).  An upsert
+rewrites only the buckets its changes touch: the touched buckets are read
+(partition pruning), merged with the changes by keeping, per key, the row with
+the greatest ``_version``, cut from the table's lineage with ``checkpoint()``,
+and written back with dynamic partition overwrite.  Deleted keys stay as
+tombstone rows (``_deleted``) so that a later, older change cannot resurrect
+them and no bucket ever needs to be removed.
+
+Because each key keeps the row with the greatest version, applying the same
+changes twice, or applying batches out of order, leaves the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.session import work_dir
+
+META = ["_bucket", "_version", "_deleted"]
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str], n_buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.n_buckets = n_buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.n_buckets)).cast("int")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS")
+        return p.getFileSystem(conf).exists(p)
+
+    def read_raw(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """Current rows, without tombstones or bookkeeping columns."""
+        raw = self.read_raw()
+        return raw.where(~F.col("_deleted")).drop(*META)
+
+    def create(self, rows: DataFrame, version: int = -1) -> None:
+        """(Re)write the whole table from ``rows`` (one row per key)."""
+        out = rows.select(
+            "*",
+            self._bucket().alias("_bucket"),
+            F.lit(version).cast("long").alias("_version"),
+            F.lit(False).alias("_deleted"),
+        )
+        out.repartition(self.n_buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+
+    def upsert(self, changes: DataFrame, version, deleted=None) -> None:
+        """Apply ``changes`` (table columns, any number of rows per key).
+
+        ``version`` is a Column or literal ordering the changes; per key the
+        greatest version wins (ties keep the existing row).  ``deleted`` is an
+        optional boolean Column marking deletions.
+        """
+        version = version if not isinstance(version, (int, float)) else F.lit(version)
+        deleted = F.lit(False) if deleted is None else deleted
+        incoming = changes.select(
+            *[c for c in changes.columns if c not in META],
+            self._bucket().alias("_bucket"),
+            version.cast("long").alias("_version"),
+            deleted.alias("_deleted"),
+        )
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most n_buckets ints
+        if not touched:
+            return
+        existing = self.read_raw().where(F.col("_bucket").isin(touched))
+        data_cols = [c for c in existing.columns if c not in META and c not in self.key]
+        both = existing.select(*self.key, *data_cols, *META, F.lit(0).alias("_src")).unionByName(
+            incoming.select(*self.key, *data_cols, *META, F.lit(1).alias("_src"))
+        )
+        best = both.groupBy(*self.key).agg(
+            F.max(F.struct("_version", (-F.col("_src")).alias("_old_first"), *data_cols, "_bucket", "_deleted")).alias("_w")
+        )
+        merged = best.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in data_cols + META])
+        work_dir(self.spark)  # checkpoint() below needs the shared folder
+        staged = merged.repartition("_bucket").checkpoint(eager=True)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )
