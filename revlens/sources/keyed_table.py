@@ -14,8 +14,11 @@ changes twice, or applying batches out of order, leaves the same table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.session import work_dir
 
@@ -32,14 +35,22 @@ class KeyedTable:
     def _bucket(self):
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.n_buckets)).cast("int")
 
+    def _schema_path(self) -> str:
+        # Folders starting with "_" are skipped by the parquet reader.
+        return self.path + "/_schema"
+
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS")
+        p = jvm.org.apache.hadoop.fs.Path(self._schema_path() + "/_SUCCESS")
         return p.getFileSystem(conf).exists(p)
 
+    def schema(self) -> T.StructType:
+        text = self.spark.read.text(self._schema_path()).first()[0]
+        return T.StructType.fromJson(json.loads(text))
+
     def read_raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema()).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Current rows, without tombstones or bookkeeping columns."""
@@ -55,6 +66,10 @@ class KeyedTable:
             F.lit(False).alias("_deleted"),
         )
         out.repartition(self.n_buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        schema = T.StructType([f for f in out.schema.fields if f.name != "_bucket"] + [out.schema["_bucket"]])
+        self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+            self._schema_path()
+        )
 
     def upsert(self, changes: DataFrame, version, deleted=None) -> None:
         """Apply ``changes`` (table columns, any number of rows per key).
