@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import shuffle_partitions, work_dir
+from revlens.session import cut_lineage, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() keeps the row index in its low 33 bits
 
@@ -32,10 +32,9 @@ def global_positions(
     be deterministic.  Positions are ``long``.
     """
     spark = df.sparkSession
-    work_dir(spark)  # fail early with a clear message when no checkpoint folder is set
     n = n_partitions or shuffle_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    ordered = cut_lineage(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols))
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.plans.cleaning import latest_versions
+from revlens.session import cut_lineage
 from revlens.sources import feed as fd
 from revlens.sources import sinks, tables
 from revlens.sources.keyed_table import KeyedTable
@@ -29,7 +30,7 @@ def write_feed_ingest(spark: SparkSession, data_dir: str, events_path: str, quar
     The feed is classified once and checkpointed, so both outputs come from the
     same parse; a bad line never fails the run.
     """
-    classified = fd.classify_feed(tables.review_feed(spark, data_dir)).checkpoint(eager=True)
+    classified = cut_lineage(fd.classify_feed(tables.review_feed(spark, data_dir)))
     sinks.write_table(fd.review_events(classified), events_path)
     sinks.write_table(fd.rejects(classified), quarantine_path)
 

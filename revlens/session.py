@@ -13,19 +13,21 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate data: the session's checkpoint directory."""
+    """Shared folder for intermediate data: the session's checkpoint directory.
+
+    ``spark.checkpoint.dir`` is used when the session names one.  Otherwise a
+    folder under the SQL warehouse directory (shared storage on a cluster) is
+    set as the checkpoint directory.
+    """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir to a folder that every "
-            "executor can reach before running this job."
-        )
-    return path.rstrip("/")
+    if path:
+        return path.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_revlens_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -35,3 +37,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a result is read several times or must stay fixed between reads;
+    a lost executor then costs a re-read of the checkpoint, not a recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

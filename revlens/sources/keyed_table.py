@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.session import work_dir
+from revlens.session import cut_lineage
 
 META = ["_bucket", "_version", "_deleted"]
 
@@ -98,8 +98,7 @@ class KeyedTable:
             F.max(F.struct("_version", (-F.col("_src")).alias("_old_first"), *data_cols, "_bucket", "_deleted")).alias("_w")
         )
         merged = best.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in data_cols + META])
-        work_dir(self.spark)  # checkpoint() below needs the shared folder
-        staged = merged.repartition("_bucket").checkpoint(eager=True)
+        staged = cut_lineage(merged.repartition("_bucket"))
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
