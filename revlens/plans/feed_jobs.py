@@ -57,7 +57,7 @@ def upsert_reviews_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(current, changes)
 
 
-def merge_feed_into_table(spark: SparkSession, data_dir: str, table_path: str, n_buckets: int = 64) -> DataFrame:
+def merge_feed_into_table(spark: SparkSession, data_dir: str, table_path: str, n_buckets: int | None = None) -> DataFrame:
     """Merge the feed into a keyed reviews table at ``table_path`` (updates, inserts,
     deletes); the table is created from the current reviews when missing.  Running
     it again with the same feed leaves the table unchanged.  Returns the table."""

@@ -25,12 +25,32 @@ from revlens.session import cut_lineage
 META = ["_bucket", "_version", "_deleted"]
 
 
+DEFAULT_BUCKETS = 64
+
+
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], n_buckets: int = 64):
+    """``n_buckets`` is fixed when the table is created and stored with its schema.
+
+    Opening an existing table uses the stored count; passing a different one is
+    an error, since keys would land in the wrong buckets.  Size it so that one
+    bucket stays a comfortable rewrite: an upsert rewrites every bucket it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], n_buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.n_buckets = n_buckets
+        self._requested = n_buckets
+        self._n_buckets: int | None = None
+
+    @property
+    def n_buckets(self) -> int:
+        if self._n_buckets is None:
+            stored = self.schema()["_bucket"].metadata.get("n_buckets") if self.exists() else None
+            if stored is not None and self._requested is not None and stored != self._requested:
+                raise ValueError(f"table at {self.path} has {stored} buckets, not {self._requested}")
+            self._n_buckets = stored or self._requested or DEFAULT_BUCKETS
+        return self._n_buckets
 
     def _bucket(self):
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.n_buckets)).cast("int")
@@ -58,7 +78,10 @@ class KeyedTable:
         return raw.where(~F.col("_deleted")).drop(*META)
 
     def create(self, rows: DataFrame, version: int = -1) -> None:
-        """(Re)write the whole table from ``rows`` (one row per key)."""
+        """(Re)write the whole table from ``rows`` (one row per key); a bucket count
+        passed to the constructor replaces the stored one."""
+        if self._requested is not None:
+            self._n_buckets = self._requested
         out = rows.select(
             "*",
             self._bucket().alias("_bucket"),
@@ -66,7 +89,8 @@ class KeyedTable:
             F.lit(False).alias("_deleted"),
         )
         out.repartition(self.n_buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
-        schema = T.StructType([f for f in out.schema.fields if f.name != "_bucket"] + [out.schema["_bucket"]])
+        bucket_field = T.StructField("_bucket", T.IntegerType(), metadata={"n_buckets": self.n_buckets})
+        schema = T.StructType([f for f in out.schema.fields if f.name != "_bucket"] + [bucket_field])
         self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
             self._schema_path()
         )

@@ -102,7 +102,7 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 
 def run_feed_upsert(
-    spark: SparkSession, reviews: DataFrame, feed_source: str, root: str, files_per_batch: int = 1, n_buckets: int = 64
+    spark: SparkSession, reviews: DataFrame, feed_source: str, root: str, files_per_batch: int = 1, n_buckets: int | None = None
 ) -> DataFrame:
     """Merge feed events into the keyed reviews table at ``root/reviews``, which
     starts as the latest version of each review; returns the table."""

@@ -14,7 +14,7 @@ from revlens.sources import tables
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 
 
-def reference_classify(line):
+def plain_classify(line):
     """Plain-Python statement of the feed rules: (kind, reason, parsed object)."""
     try:
         obj = json.loads(line.strip(), parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
@@ -47,12 +47,12 @@ def reference_classify(line):
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
-def test_classification_matches_reference(spark, request, which):
+def test_classification_matches_plain_rules(spark, request, which):
     data_dir = request.getfixturevalue(which)
     classified = fd.classify_feed(tables.review_feed(spark, data_dir)).collect()
     assert classified
     for r in classified:
-        kind, reason, obj = reference_classify(r.line)
+        kind, reason, obj = plain_classify(r.line)
         assert (r.kind, r.reason) == (kind, reason), r.line
         if kind == "review":
             assert r.review_id == obj["review_id"] and r.user_id == obj["user_id"]
@@ -81,7 +81,7 @@ def test_edge_lines(spark):
         [(i, dt.datetime(2026, 1, 3), l) for i, l in enumerate(lines)], "feed_seq long, received_at timestamp, line string"
     )
     got = {r.feed_seq: (r.kind, r.reason) for r in fd.classify_feed(feed).collect()}
-    want = {i: reference_classify(l)[:2] for i, l in enumerate(lines)}
+    want = {i: plain_classify(l)[:2] for i, l in enumerate(lines)}
     assert got == want
     assert got[0] == ("review", None) and got[5] == ("delete", None) and got[2] == ("reject", "bad_value")
     texts = {r.review_id: r.text for r in fd.review_events(fd.classify_feed(feed)).collect()}
@@ -92,7 +92,7 @@ def _replay(spark, data_dir):
     base = {r.review_id: r.asDict() for r in current_reviews(spark, data_dir).collect()}
     feed = sorted(tables.review_feed(spark, data_dir).collect(), key=lambda r: r.feed_seq)
     for r in feed:
-        kind, _, obj = reference_classify(r.line)
+        kind, _, obj = plain_classify(r.line)
         if kind == "delete":
             base.pop(obj["review_id"], None)
         elif kind == "review":
@@ -125,3 +125,21 @@ def test_ingest_writes_events_and_quarantine(spark, sf_mid, scratch_dir):
     n_ev, n_q = spark.read.parquet(ev).count(), spark.read.parquet(q).count()
     n_del = fd.classify_feed(tables.review_feed(spark, sf_mid)).where("kind = 'delete'").count()
     assert n_ev + n_q + n_del == n_feed and n_q > 0 and n_ev > 0
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, scratch_dir):
+    from revlens.sources.keyed_table import KeyedTable
+
+    path = os.path.join(scratch_dir, "keyed")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    KeyedTable(spark, path, ["k"], n_buckets=5).create(rows)
+
+    reopened = KeyedTable(spark, path, ["k"])
+    assert reopened.n_buckets == 5
+    reopened.upsert(spark.createDataFrame([("a", 10), ("d", 4)], "k string, v int"), version=1)
+    assert sorted(tuple(r) for r in reopened.read().collect()) == [("a", 10), ("b", 2), ("c", 3), ("d", 4)]
+    buckets = {r._bucket for r in reopened.read_raw().select("_bucket").distinct().collect()}
+    assert buckets <= set(range(5))
+
+    with pytest.raises(ValueError):
+        KeyedTable(spark, path, ["k"], n_buckets=7).upsert(rows, version=2)
