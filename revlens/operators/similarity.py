@@ -55,10 +55,13 @@ def minhash_signatures(
 ) -> DataFrame:
     """``set_col, signature``: for each hash, the minimum over the set's members."""
     coeffs = minhash_coefficients(n_hashes, seed)
-    hm = md5_prefix_int(member_col) % PRIME
+    # The member's base hash is computed once per edge, before the aggregate.
+    hashed = edges.where(F.col(set_col).isNotNull() & F.col(member_col).isNotNull()).select(
+        set_col, (md5_prefix_int(member_col) % PRIME).alias("_hm")
+    )
     # (a * x + b) < 2^62: no overflow in a long.
-    minima = [F.min((F.lit(a) * hm + F.lit(b)) % PRIME).alias(f"_h{k}") for k, (a, b) in enumerate(coeffs)]
-    sig = edges.where(F.col(set_col).isNotNull() & F.col(member_col).isNotNull()).groupBy(set_col).agg(*minima)
+    minima = [F.min((F.lit(a) * F.col("_hm") + F.lit(b)) % PRIME).alias(f"_h{k}") for k, (a, b) in enumerate(coeffs)]
+    sig = hashed.groupBy(set_col).agg(*minima)
     return sig.select(set_col, F.array(*[F.col(f"_h{k}") for k in range(n_hashes)]).alias(out_col))
 
 
