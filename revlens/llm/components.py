@@ -1,0 +1,38 @@
+"""Connected components of an edge table, by alternating star contraction on Spark.
+
+Each round points every node at the smallest node near it: first the larger neighbours of a
+node, then the smaller ones.  The number of edges never grows and the rounds needed grow
+with the logarithm of the longest chain.  Every round is kept in the shared checkpoint
+folder, so a lost executor costs a re-read and not the rounds before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revlens.session import cut_lineage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``): the smallest node it can reach.
+
+    Rows with a null end, loops and repeated edges change nothing.  A node without an edge to
+    another one has no row.
+    """
+    edges = edges.select("a", "b").where("a <> b").distinct()
+    stars = cut_lineage(edges.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m")).distinct())
+    before = None
+    while True:
+        # larger neighbours of each node move to the smallest node around it
+        both = stars.union(stars.select("m", "v")).toDF("u", "n")
+        least = both.groupBy("u").agg(F.least(F.min("n"), F.col("u")).alias("m"))
+        large = both.where("n > u").join(least, "u").select(F.col("n").alias("v"), "m")
+        # smaller neighbours and the node itself move to the smallest of them
+        least = large.groupBy("v").agg(F.min("m").alias("least"))
+        small = large.join(least, "v").select(F.col("m").alias("v"), F.col("least").alias("m"))
+        stars = cut_lineage(small.where("v <> m").union(least).distinct())
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "m"))).first()
+        if state == before:
+            return stars.select(F.col("v").alias("node"), F.col("m").alias("root"))
+        before = state
