@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -147,11 +148,17 @@ class BytePairTokenizer:
         return b"".join([known[i] for i in ids.tolist() if 0 <= i < len(known)]).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def byte_pair_tokenizer(path: str) -> BytePairTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the pieces it has seen."""
+    return BytePairTokenizer(path)
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """Token ids of ``text`` by byte-level BPE; a null text counts as empty.  The file must exist on every executor."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = BytePairTokenizer(tokenizer_path)
+        tokenizer = byte_pair_tokenizer(tokenizer_path)
         for texts in batches:
             texts = [t or "" for t in texts]
             yield pd.Series([ids for part in slices(texts) for ids in tokenizer.encode(texts[part])], dtype=object)
@@ -163,7 +170,7 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     """The text of token ids; null counts as no ids."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = BytePairTokenizer(tokenizer_path)
+        tokenizer = byte_pair_tokenizer(tokenizer_path)
         for lists in batches:
             yield pd.Series([tokenizer.decode(np.asarray(x)) if x is not None else "" for x in lists], dtype=object)
 

@@ -34,5 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = cut_lineage(small.where("v <> m").union(least).distinct())
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "m"))).first()
         if state == before:
-            return stars.select(F.col("v").alias("node"), F.col("m").alias("root"))
+            return stars.union(stars.select("m", "m").distinct()).toDF("node", "root")
         before = state

@@ -24,7 +24,8 @@ UNKNOWN = "und"
 
 
 def ngram_counts(texts: Sequence[str], letters: LetterTable) -> np.ndarray:
-    lowered = [t.lower() for t in texts]
+    # spaces around a text mark the ends of its first and last word
+    lowered = [f" {t.lower()} " for t in texts]
     codes, owner = code_points(lowered)
     buckets, owner = word_ngrams(letters.words_only(codes), owner, SIZES, BITS)
     places = owner.astype(np.int64) << BITS | buckets

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,12 @@ class WordTokenizer:
         return np.insert(ids, np.cumsum(counts), END), counts + 1
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the pieces it has seen."""
+    return WordTokenizer(path)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> DataFrame:
     """Pieces of documents, each in its place of a sequence of at most ``size`` tokens.
 
@@ -125,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 32
         # documents not packed yet: id, tokens of the whole document, tokens already packed
         waiting, tokens, held = deque(), [], 0

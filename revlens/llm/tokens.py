@@ -21,7 +21,7 @@ class PieceEncoder:
     It starts afresh once it knows ``limit`` pieces, which bounds what a task keeps.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self.clear()
 
