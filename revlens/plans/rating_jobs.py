@@ -74,24 +74,30 @@ def predict_ratings_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_ratings_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request scored by a rank-4 factor model; 3.0 for unknown ids."""
-    model = rec.fit_factor_model(_train(spark, data_dir))
-    return rec.predict_factor_model(model, _requests(spark, data_dir), COLD_DEFAULT)
+    """Each request scored by a rank-4 factor model; 3.0 for unknown ids.
+
+    The fitted model and its id dictionaries stay under the work folder; the scores come from what was saved.
+    """
+    path = save_factor_model(spark, data_dir)
+    return rec.predict_factor_model(rec.FactorModel.load(spark, path), _requests(spark, data_dir), COLD_DEFAULT)
+
+
+def save_factor_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Fit the rank-4 factor model, save it with its id dictionaries and return the folder."""
+    path = path or new_run_dir(spark, "factor-model")
+    rec.fit_factor_model(_train(spark, data_dir)).save(path)
+    return path
 
 
 def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the rank-4 factor model, save it with its id dictionaries under the work
     folder, and return the factor vectors of every user and business."""
-    model = rec.fit_factor_model(_train(spark, data_dir))
-    path = new_run_dir(spark, "factor-model")
-    model.save(path)
-    return rec.FactorModel.load(spark, path).factors()
+    return rec.FactorModel.load(spark, save_factor_model(spark, data_dir)).factors()
 
 
 def write_predictions(predictions: DataFrame, out_path: str) -> None:
     """CSV with header user_id, business_id, stars, in request order."""
-    sinks.write_csv(predictions.select("request_id", "user_id", "business_id", "stars"), out_path,
-                    order_by=["request_id"])
+    sinks.write_csv(predictions, out_path, order_by=["request_id"], columns=["user_id", "business_id", "stars"])
 
 
 _TRAIN_SQL = "SELECT user_id, business_id, stars FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.relational import count_by_key, listings, listings_by_state, top_k, top_k_per_group
-from revlens.sources import tables
+from revlens.sources import sinks, tables
 
 _NORM_STATE_SQL = "nullif(upper(regexp_replace(state, '^[\\s]+|[\\s]+$', '', 'g')), '')"
 LISTINGS_NORMALIZED_SQL = f"""
@@ -52,6 +52,11 @@ def state_average_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_averages(tables.reviews(spark, data_dir), tables.businesses(spark, data_dir))
 
 
+def write_state_averages(averages: DataFrame, path: str) -> None:
+    """CSV with header state, stars, from the best state to the worst."""
+    sinks.write_csv(averages, path, order_by=["rank"], columns=["state", "stars"], single_file=True)  # one row per state
+
+
 STATE_AVERAGE_STARS_SQL = """
 SELECT state, stars, CAST(row_number() OVER (ORDER BY stars DESC, state) AS INTEGER) AS rank
 FROM (SELECT l.state, avg(r.stars) AS stars

@@ -1,15 +1,17 @@
 """A parquet table keyed by some columns that accepts last-writer-wins upserts.
 
-Rows live in ``n_buckets`` hash partitions of the key (``_bucket``).  An upsert
-rewrites only the buckets its changes touch: the touched buckets are read
-(partition pruning), merged with the changes by keeping, per key, the row with
-the greatest ``_version``, cut from the table's lineage with ``checkpoint()``,
-and written back with dynamic partition overwrite.  Deleted keys stay as
-tombstone rows (``_deleted``) so that a later, older change cannot resurrect
-them and no bucket ever needs to be removed.
-
-Because each key keeps the row with the greatest version, applying the same
-changes twice, or applying batches out of order, leaves the same table.
+Rows live in hash buckets of the key (``_bucket``).  Nothing is ever overwritten: an upsert merges the
+buckets that its changes touch, keeping the row with the greatest ``_version`` per key, and writes
+them to a new generation folder.  Then a new manifest, a small file that names the generation of
+each bucket, takes the place of the last one in a single rename.  A job that dies at any point before
+that leaves the table as it was, and the repeated batch starts from there.
+
+Deleted keys stay as tombstone rows (``_deleted``) so that a later, older change cannot resurrect them.
+Because each key keeps the row with the greatest version, applying the same changes twice, or
+applying batches out of order, leaves the same table.
+
+One writer at a time.  Generations that no bucket uses any more are removed by the object that wrote
+them, one upsert later, so that frames read before stay valid for a while.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
-    """``n_buckets`` is fixed when the table is created and stored with its schema.
+    """``n_buckets`` is fixed when the table is created and stored in its manifest.
 
     Opening an existing table uses the stored count; passing a different one is
-    an error, since keys would land in the wrong buckets.  Size it so that one
-    bucket stays a comfortable rewrite: an upsert rewrites every bucket it touches.
+    an error, since keys would land in the wrong buckets.  An upsert rewrites every bucket it
+    touches, each by as many tasks as its size asks for.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], n_buckets: int | None = None):
@@ -41,59 +43,97 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self._requested = n_buckets
-        self._n_buckets: int | None = None
+        self._written: set[int] = set()
+
+    # ------------------------------------------------------------ files
+
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _latest(self) -> int | None:
+        fs, folder = self._file("_manifests")
+        if not fs.exists(folder):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()), default=None)
+
+    def _manifest(self) -> dict:
+        """``schema``, ``n_buckets`` and ``generations``: the generation of each bucket that has rows."""
+        fs, file = self._file(f"_manifests/{self._latest()}.json")
+        stream = fs.open(file)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, manifest: dict) -> None:
+        fs, draft = self._file(f"_manifests/_{number}.draft")
+        stream = fs.create(draft, True)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+        if not fs.rename(draft, self._file(f"_manifests/{number}.json")[1]):
+            raise OSError(f"another writer has published version {number} of the table at {self.path}")
+
+    def _write(self, rows: DataFrame, generation: int) -> None:
+        spread = rows.hint("rebalance", "_bucket")  # splits large buckets over tasks, joins small ones
+        spread.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/_generation={generation}")
+        self._written.add(generation)
+
+    def _drop_unused(self, used: set[int]) -> None:
+        for generation in self._written - used:
+            fs, folder = self._file(f"_generation={generation}")
+            fs.delete(folder, True)
+        self._written &= used
+
+    # ------------------------------------------------------------ table
 
     @property
     def n_buckets(self) -> int:
-        if self._n_buckets is None:
-            stored = self.schema()["_bucket"].metadata.get("n_buckets") if self.exists() else None
-            if stored is not None and self._requested is not None and stored != self._requested:
-                raise ValueError(f"table at {self.path} has {stored} buckets, not {self._requested}")
-            self._n_buckets = stored or self._requested or DEFAULT_BUCKETS
-        return self._n_buckets
+        if not self.exists():
+            return self._requested or DEFAULT_BUCKETS
+        stored = self._manifest()["n_buckets"]
+        if self._requested not in (None, stored):
+            raise ValueError(f"table at {self.path} has {stored} buckets, not {self._requested}")
+        return stored
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.n_buckets)).cast("int")
-
-    def _schema_path(self) -> str:
-        # Folders starting with "_" are skipped by the parquet reader.
-        return self.path + "/_schema"
+    def _bucket(self, n_buckets: int):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(n_buckets)).cast("int")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self._schema_path() + "/_SUCCESS")
-        return p.getFileSystem(conf).exists(p)
-
-    def schema(self) -> T.StructType:
-        text = self.spark.read.text(self._schema_path()).first()[0]
-        return T.StructType.fromJson(json.loads(text))
-
-    def read_raw(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self.path)
+        return self._latest() is not None
+
+    def read_raw(self, buckets: list[int] | None = None) -> DataFrame:
+        """All rows with their bookkeeping columns, of all or some buckets."""
+        manifest = self._manifest()
+        schema = T.StructType.fromJson(manifest["schema"])
+        places = [(g, b) for b, g in manifest["generations"].items() if buckets is None or int(b) in buckets]
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        files = [f"{self.path}/_generation={g}/_bucket={b}" for g, b in places]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*files).select(*schema.names)
 
     def read(self) -> DataFrame:
         """Current rows, without tombstones or bookkeeping columns."""
-        raw = self.read_raw()
-        return raw.where(~F.col("_deleted")).drop(*META)
+        return self.read_raw().where(~F.col("_deleted")).drop(*META)
 
     def create(self, rows: DataFrame, version: int = -1) -> None:
         """(Re)write the whole table from ``rows`` (one row per key); a bucket count
         passed to the constructor replaces the stored one."""
-        if self._requested is not None:
-            self._n_buckets = self._requested
+        latest = self._latest()
+        number = 0 if latest is None else latest + 1
+        n_buckets = self._requested or (DEFAULT_BUCKETS if latest is None else self._manifest()["n_buckets"])
         out = rows.select(
             "*",
-            self._bucket().alias("_bucket"),
             F.lit(version).cast("long").alias("_version"),
             F.lit(False).alias("_deleted"),
+            self._bucket(n_buckets).alias("_bucket"),
         )
-        out.repartition(self.n_buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
-        bucket_field = T.StructField("_bucket", T.IntegerType(), metadata={"n_buckets": self.n_buckets})
-        schema = T.StructType([f for f in out.schema.fields if f.name != "_bucket"] + [bucket_field])
-        self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._schema_path()
-        )
+        self._write(out, number)
+        fs, folder = self._file(f"_generation={number}")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        generations = {n.removeprefix("_bucket="): number for n in names if n.startswith("_bucket=")}
+        self._publish(number, {"schema": out.schema.jsonValue(), "n_buckets": n_buckets, "generations": generations})
 
     def upsert(self, changes: DataFrame, version, deleted=None) -> None:
         """Apply ``changes`` (table columns, any number of rows per key).
@@ -104,16 +144,20 @@ class KeyedTable:
         """
         version = version if not isinstance(version, (int, float)) else F.lit(version)
         deleted = F.lit(False) if deleted is None else deleted
-        incoming = changes.select(
-            *[c for c in changes.columns if c not in META],
-            self._bucket().alias("_bucket"),
-            version.cast("long").alias("_version"),
-            deleted.alias("_deleted"),
+        # kept once: the changes are read for the buckets they touch and again for the merge
+        incoming = cut_lineage(
+            changes.select(
+                *[c for c in changes.columns if c not in META],
+                self._bucket(self.n_buckets).alias("_bucket"),
+                version.cast("long").alias("_version"),
+                deleted.alias("_deleted"),
+            )
         )
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most n_buckets ints
         if not touched:
             return
-        existing = self.read_raw().where(F.col("_bucket").isin(touched))
+        manifest, number = self._manifest(), self._latest() + 1
+        existing = self.read_raw(touched)
         data_cols = [c for c in existing.columns if c not in META and c not in self.key]
         both = existing.select(*self.key, *data_cols, *META, F.lit(0).alias("_src")).unionByName(
             incoming.select(*self.key, *data_cols, *META, F.lit(1).alias("_src"))
@@ -121,11 +165,8 @@ class KeyedTable:
         best = both.groupBy(*self.key).agg(
             F.max(F.struct("_version", (-F.col("_src")).alias("_old_first"), *data_cols, "_bucket", "_deleted")).alias("_w")
         )
-        merged = best.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in data_cols + META])
-        staged = cut_lineage(merged.repartition("_bucket"))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
+        self._write(best.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in data_cols + META]), number)
+        before = set(manifest["generations"].values())
+        manifest["generations"] |= {str(b): number for b in touched}
+        self._publish(number, manifest)
+        self._drop_unused(before | {number})

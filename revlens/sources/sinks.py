@@ -16,14 +16,21 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, order_by: list[Column | str] | None = None, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header line of its column names.
-
-    With ``order_by`` the rows are globally sorted (range-partitioned sort).  With
-    ``single_file`` the sorted partitions are concatenated in order by one writer
-    task, which streams them rather than holding them.
+def write_csv(
+    df: DataFrame,
+    path: str,
+    order_by: list[Column | str] | None = None,
+    columns: list[str] | None = None,
+    single_file: bool = False,
+) -> None:
+    """Write ``df`` (or only its ``columns``) as CSV, each file with a header line of the column names.
+
+    With ``order_by`` the rows are globally sorted (range-partitioned sort), over the files in
+    the order of their names; it may use columns that are not written.  ``single_file`` makes one task sort and
+    write everything, which suits small results only.
     """
     out = df.orderBy(*order_by) if order_by else df
+    out = out.select(*columns) if columns else out
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)
@@ -60,15 +67,5 @@ def write_profile_json(profile: DataFrame, path: str) -> None:
 
 
 def write_lines(lines: DataFrame, path: str, order_by: list[Column | str], text_col: str = "value") -> None:
-    """Write one text line per row, in ``order_by`` order, as one text file.
-
-    The rows are range-partitioned and sorted, then concatenated in order by a
-    single writer task, which streams them.
-    """
-    (
-        lines.orderBy(*order_by)
-        .select(F.col(text_col).alias("value"))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .text(path)
-    )
+    """Write one text line per row, in ``order_by`` order over the files in the order of their names."""
+    lines.orderBy(*order_by).select(F.col(text_col).alias("value")).write.mode("overwrite").text(path)

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from revlens.plans import itemset_jobs, rating_jobs, states
 from revlens.plans import review_stats as rs
 from revlens.sources import sinks
 
@@ -40,3 +41,35 @@ def test_csv_sorted_with_header(spark, scratch_dir):
     df = spark.createDataFrame([("b", 2.0), ("a", 1.5), ("c", 3.0)], "state string, stars double")
     sinks.write_csv(df, out, order_by=[F.desc("stars")])
     assert _read_text(out).splitlines() == ["state,stars", "c,3.0", "b,2.0", "a,1.5"]
+
+
+def _csv_lines(folder):
+    """Lines of all files in order, with the header once."""
+    lines = _read_text(folder).splitlines()
+    return lines[:1] + [x for x in lines[1:] if x != lines[0]]
+
+
+def test_predictions_are_written_in_request_order_without_the_request(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "predictions")
+    rows = spark.createDataFrame([(3, "c", "x", 2.5), (1, "a", "y", 4.0), (2, "b", "z", 1.0)], "request_id long, user_id string, business_id string, stars double")
+    rating_jobs.write_predictions(rows, out)
+    assert _csv_lines(out) == ["user_id,business_id,stars", "a,y,4.0", "b,z,1.0", "c,x,2.5"]
+
+
+def test_state_averages_are_written_by_rank(spark, scratch_dir):
+    reviews = spark.createDataFrame([("x", 2.0), ("x", 3.0), ("y", 5.0), ("z", None), ("w", 1.0)], "business_id string, stars double")
+    listings = spark.createDataFrame([("x", "NV"), ("x", "NV"), ("y", "AZ"), ("z", "OH")], "business_id string, state string")
+    out = os.path.join(scratch_dir, "states")
+    states.write_state_averages(states.state_averages(reviews, listings), out)
+    assert _csv_lines(out) == ["state,stars", "AZ,5.0", "NV,2.5"]
+
+
+def test_itemset_reports_have_both_sections(spark, sf_small, scratch_dir):
+    writers = {"users": itemset_jobs.write_user_sets_report, "large": itemset_jobs.write_large_basket_sets_report}
+    for name, write in writers.items():
+        out = os.path.join(scratch_dir, name)
+        frequent = write(spark, sf_small, out)
+        lines = _read_text(out).splitlines()
+        assert lines[0] == "Candidates:"
+        section = [x for x in lines[lines.index("Frequent Itemsets:") + 1 :] if x]
+        assert len(section) == frequent.select("size").distinct().count()

@@ -53,5 +53,42 @@ def test_restart_resumes_without_double_counting(spark, sf_mid, scratch_dir):
     # New files arrive; the restarted job processes only those.
     second.repartition(2).write.mode("append").parquet(source)
     assert normalised_rows(jobs.run_user_means(spark, source, root).collect()) == expected(reviews)
-    published = [d for d in os.listdir(os.path.join(root, "user_means")) if d.startswith("_bucket=")]
+    published = [d for _, folders, _ in os.walk(os.path.join(root, "user_means")) for d in folders if d.startswith("_bucket=")]
     assert published
+
+
+def fail_at(monkeypatch, publishes):
+    """Makes the keyed table die after it wrote its data and before the change counts."""
+    from revlens.sources.keyed_table import KeyedTable
+
+    publish, calls = KeyedTable._publish, []
+
+    def dying(self, number, manifest):
+        calls.append(number)
+        if len(calls) == publishes:
+            raise RuntimeError("lost in the middle of a write")
+        publish(self, number, manifest)
+
+    monkeypatch.setattr(KeyedTable, "_publish", dying)
+
+
+def test_feed_merge_survives_a_failed_write(spark, sf_mid, scratch_dir, monkeypatch):
+    source, root = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "job")
+    tables.review_feed(spark, sf_mid).repartitionByRange(3, "feed_seq").write.parquet(source)
+    with monkeypatch.context() as patched:
+        fail_at(patched, 3)
+        with pytest.raises(Exception, match="lost in the middle"):
+            jobs.run_feed_upsert(spark, tables.reviews(spark, sf_mid), source, root, n_buckets=4)
+    got = jobs.run_feed_upsert(spark, tables.reviews(spark, sf_mid), source, root, n_buckets=4)
+    assert normalised_rows(got.collect()) == normalised_rows(fj.upsert_reviews_from_feed(spark, sf_mid).collect())
+
+
+def test_running_means_survive_a_failed_write(spark, sf_mid, scratch_dir, monkeypatch):
+    source, root = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "job")
+    tables.reviews(spark, sf_mid).repartition(3).write.parquet(source)
+    with monkeypatch.context() as patched:
+        fail_at(patched, 3)
+        with pytest.raises(Exception, match="lost in the middle"):
+            jobs.run_user_means(spark, source, root)
+    jobs.run_user_means(spark, source, root)
+    assert_same(jobs.run_user_means(spark, source, root), sf_mid, rs.USER_MEAN_STARS_SQL)
