@@ -15,6 +15,8 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +89,17 @@ def cut_places(ids: np.ndarray, document_ends: np.ndarray, sentence_ends: np.nda
     return places, penalty[places]
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case where a tokenizer that composes (NFC), then lowers each letter sees no difference.
+
+    Such a tokenizer ignores case, and fewer pieces differ without it.
+    """
+    lowered = text.lower()
+    # Python lowers these two letters by their neighbours or to two characters
+    same = "Σ" not in text and "İ" not in text and is_normalized("NFC", lowered)
+    return lowered if same else text
+
+
 class WordTokenizer:
     """Ids by a tokenizer file whose tokens never reach across white space."""
 
@@ -102,12 +115,11 @@ class WordTokenizer:
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, lengths.sum()), lengths
+        return np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), lengths
 
     def documents(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``END``, and their numbers."""
-        # the tokenizer ignores case; fewer pieces differ if it is gone before
-        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        split = [lower_case(t).replace("\n", " ").split(" ") for t in texts]
         ids, lengths = self.pieces([piece for pieces in split for piece in pieces])
         counts = np.add.reduceat(lengths, np.cumsum([0, *map(len, split[:-1])])) if split else np.zeros(0, np.int64)
         return np.insert(ids, np.cumsum(counts), END), counts + 1

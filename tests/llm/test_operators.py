@@ -150,6 +150,16 @@ def test_packing_keeps_every_token_once_and_wastes_little(spark):
     assert packing.pack_documents(df.limit(0), path).count() == 0
 
 
+@needs_tokenizers
+def test_lower_case_changes_no_token():
+    from tokenizers import Tokenizer
+
+    normal = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json")).normalizer.normalize_str
+    letters = [chr(i) for i in range(0x3000) if chr(i).lower() != chr(i)]
+    for text in letters + [a + chr(m) for a in letters for m in (0x300, 0x307, 0x308, 0x30A, 0x30C, 0x323, 0x327, 0x331, 0x345)]:
+        assert normal(packing.lower_case(text)) == normal(text)
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     rng = np.random.default_rng(2)
     for _ in range(30):
