@@ -11,6 +11,7 @@ consecutive passages of equal length and scores as its most toxic passage.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -89,12 +90,17 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], prior: float | None
     words to learn from, nothing counts as toxic.
     """
     toxic = np.asarray(toxic, np.float64)
-    words, first, owner = passages([t or "" for t in texts])
-    if not words:
+    texts, places = [t or "" for t in texts], defaultdict()
+    places.default_factory = places.__len__
+    parts, held_words = [], 0
+    for part in slices(texts):
+        words, first, owner = passages(texts[part])
+        parts.append((np.fromiter(map(places.__getitem__, words), np.int32, len(words)), first + held_words, owner + part.start))
+        held_words += len(words)
+    if not places:
         return ToxicityModel(np.zeros(1 << BITS), -30.0)
-    size = np.diff(np.append(first, len(words)))
-    places = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    word = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+    word, first, owner = (np.concatenate(x) for x in zip(*parts))
+    size = np.diff(np.append(first, len(word)))
     bucket, of = subwords(list(places), LetterTable())
     bucket = bucket[np.argsort(of, kind="stable")]
     grams = np.bincount(of, minlength=len(places))
