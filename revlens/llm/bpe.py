@@ -16,8 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.ngrams import expand, slices
@@ -51,7 +52,7 @@ class BytePairTokenizer:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in merges])
-        self.pieces = PieceEncoder(self.merge)
+        self.pieces = PieceEncoder(self.merge, limit=250_000)
 
         byte_of = {c: b for b, c in enumerate(letters)}
         tokens = {i: bytes(byte_of[c] for c in t) for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
@@ -72,8 +73,8 @@ class BytePairTokenizer:
         leaves = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64)
         left = np.ones(len(symbols), bool)
         for width in np.unique(leaves).tolist():
-            same = np.flatnonzero(leaves == width)
-            for some in np.split(same, range(max(1, (1 << 20) // width), len(same), max(1, (1 << 20) // width))):
+            same, rows = np.flatnonzero(leaves == width), max(1, (1 << 18) // width)  # bounds the memory of their trees
+            for some in np.split(same, range(rows, len(same), rows)):
                 self.merge_alike(symbols, left, starts[some], sizes[some], width)
         kept = np.concatenate([[0], np.cumsum(left)])
         return symbols[left], kept[starts + sizes] - kept[starts]
@@ -175,3 +176,22 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
             yield pd.Series([tokenizer.decode(np.asarray(x)) if x is not None else "" for x in lists], dtype=object)
 
     return F.pandas_udf(run, "string")(ids)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, rows: int = 100) -> DataFrame:
+    """``doc_id``, the token ``ids`` of ``text`` and the text ``decoded`` from them, for every row.
+
+    Works on ``rows`` texts at a time, so long texts do not pile up in a task.  A null text counts as empty;
+    repeated rows come back as often as they came; other columns are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_pair_tokenizer(tokenizer_path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                some = batch.slice(start, rows)
+                ids = tokenizer.encode([t or "" for t in some.column(1).to_pylist()])
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([some.column(0), lists, pa.array(map(tokenizer.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

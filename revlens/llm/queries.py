@@ -81,8 +81,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = read(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    decoded = ids.select("doc_id", "ids", bpe.decode(F.col("ids"), path).alias("decoded"))
+    decoded = bpe.round_trip(read(spark, data_dir, "documents"), path)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

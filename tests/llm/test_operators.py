@@ -126,6 +126,8 @@ def test_bpe_equals_the_tokenizers_library(spark):
     for row in df.withColumn("back", bpe.decode(F.col("ids"), path)).collect():
         assert row.ids == theirs.encode(row.text or "", add_special_tokens=False).ids
         assert row.back == theirs.decode(row.ids, skip_special_tokens=False) == (row.text or "")
+    both = bpe.round_trip(df.withColumnRenamed("i", "doc_id"), path, rows=3).collect()
+    assert {r.doc_id: (r.ids, r.decoded) for r in both} == {i: (theirs.encode(t or "", add_special_tokens=False).ids, t or "") for i, t in enumerate(ODD_TEXTS)}
 
 
 @needs_tokenizers
