@@ -15,15 +15,16 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate data: the session's checkpoint directory.
 
-    ``spark.checkpoint.dir`` is used when the session names one.  Otherwise a
-    folder under the SQL warehouse directory (shared storage on a cluster) is
-    set as the checkpoint directory.
+    ``spark.checkpoint.dir`` is used when the session names one.  Otherwise a local session uses a
+    folder under its SQL warehouse directory, and a cluster must name one.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_revlens_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
