@@ -167,4 +167,4 @@ def exact_similar_pairs(
     scored = jaccard_for_pairs(
         candidates, edges, set_col, member_col, id1, id2, sizes=sizes.withColumnRenamed("_s", set_col)
     )
-    return scored.where(F.col("similarity") >= threshold - _EPS).select(id1, id2, "similarity")
+    return scored.where(F.col("similarity") >= threshold).select(id1, id2, "similarity")

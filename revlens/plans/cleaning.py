@@ -70,8 +70,8 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     stars, then greater useful, then greater text (nulls lowest).
 
     A grouped ``max`` over a struct whose leading fields are the tie-break keys:
-    struct ordering compares fields left to right with nulls lowest, and the
-    aggregate is combined map-side, so no per-key sort or window is needed.
+    struct ordering compares fields left to right with nulls lowest.  Spark sorts
+    by ``review_id`` for it, before and after the shuffle.
     """
     order_fields = ["date", "stars", "useful", "text"]
     rest = [c for c in REVIEW_COLUMNS if c not in order_fields and c != "review_id"]
@@ -136,7 +136,14 @@ QUALITY_CHECKS = [
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of defective reviews rows, one row per check (always ten rows)."""
-    r = tables.reviews(spark, data_dir)
+    reviews = tables.reviews(spark, data_dir)
+    # the text turns into two flags and a digest of its row here, and never enters a shuffle
+    row = F.struct(F.unix_micros("date").alias("date"), *[c for c in REVIEW_COLUMNS if c != "date"])
+    r = reviews.select(
+        "review_id", "user_id", "business_id", "stars",
+        F.col("text").isNull().alias("_no_text"),
+        (trim_ws("text") == "").alias("_empty_text"),
+    )
     flagged = with_flag_in(r, "business_id", tables.businesses(spark, data_dir), "business_id", "_biz_known")
     flagged = with_flag_in(flagged, "user_id", tables.reviewers(spark, data_dir), "user_id", "_user_known")
     stars = F.col("stars")
@@ -146,13 +153,13 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("business_id").isNull()).alias("null_business_id"),
         F.count_if(stars.isNull()).alias("null_stars"),
         F.count_if((stars < 1) | (stars > 5) | (stars * 2 != F.floor(stars * 2))).alias("bad_stars"),
-        F.count_if(F.col("text").isNull()).alias("null_text"),
-        F.count_if(trim_ws("text") == "").alias("empty_text"),
+        F.count_if("_no_text").alias("null_text"),
+        F.count_if("_empty_text").alias("empty_text"),
         F.count_distinct("review_id").alias("_ids"),
         F.count_if(F.col("business_id").isNotNull() & ~F.col("_biz_known")).alias("unknown_business"),
         F.count_if(F.col("user_id").isNotNull() & ~F.col("_user_known")).alias("unknown_user"),
     )
-    distinct_rows = r.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = reviews.agg(F.count_distinct(F.sha2(F.to_json(row), 256)).alias("_distinct_rows"))
     both = counts.crossJoin(distinct_rows)  # two single-row aggregates
     values = {
         **{c: F.col(c) for c in QUALITY_CHECKS if c not in ("repeated_row", "repeated_review_id")},

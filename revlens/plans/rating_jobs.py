@@ -7,17 +7,22 @@ edits all count); requests are the clean rating requests.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import recommend as rec
 from revlens.operators.ranking import dense_codes
 from revlens.operators.relational import clean_requests, training_rows
-from revlens.session import new_run_dir
+from revlens.session import cut_lineage, new_run_dir
 from revlens.sources import sinks, tables
 
 COLD_DEFAULT_MEAN = 3.6  # prediction for unknown ids in the user-mean predictor
 COLD_DEFAULT = 3.0  # prediction for unknown ids in the CF and factor-model predictors
+RECOMMENDATIONS = 10  # businesses recommended to each user
+HELD_OUT_FROM = datetime(2026, 1, 1, tzinfo=timezone.utc)  # ratings from here on test the predictors
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +100,72 @@ def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.FactorModel.load(spark, save_factor_model(spark, data_dir)).factors()
 
 
+def recommend_businesses_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user with a rating, the ten unrated businesses that the saved factor model scores highest."""
+    model = rec.FactorModel.load(spark, save_factor_model(spark, data_dir))
+    return rec.recommend_unrated(model, _train(spark, data_dir), RECOMMENDATIONS)
+
+
+def predict_ratings_user_cf_cutoff(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[float, ...] = (0.5, 2.5)
+) -> DataFrame:
+    """Each request scored by collaborative filtering once per ``cutoff``, from neighbours whose Pearson
+    weight lies above it.  A weight never exceeds 1, so a higher cutoff leaves the user's mean."""
+    train, requests = _train(spark, data_dir), _requests(spark, data_dir)
+    scored = [
+        rec.predict_user_cf(train, requests, cutoff, COLD_DEFAULT).select(
+            "request_id", F.lit(float(cutoff)).alias("cutoff"), "user_id", "business_id", "stars"
+        )
+        for cutoff in cutoffs
+    ]
+    return reduce(DataFrame.union, scored)
+
+
+def write_predictions_by_cutoff(predictions: DataFrame, cutoffs: tuple[float, ...], out_path: str) -> None:
+    """One folder ``cutoff=<value>`` of predictions for each cutoff."""
+    for cutoff in cutoffs:
+        write_predictions(predictions.where(F.col("cutoff") == cutoff), f"{out_path}/cutoff={cutoff}")
+
+
+def prediction_errors(reviews: DataFrame, split: datetime) -> DataFrame:
+    """One row with the root mean squared error of the three predictors on the ratings from ``split`` on.
+
+    They learn from the ratings before it only.  Held-out ratings of unknown users or businesses count too,
+    with the predictors' defaults.  Errors are null if nothing is held out.
+    """
+    rated = training_rows(reviews).select("user_id", "business_id", "stars", "date")
+    old = F.col("date") < F.timestamp_seconds(F.lit(int(split.timestamp())))
+    train = cut_lineage(rated.where(old).drop("date"))
+    held_out = cut_lineage(rated.where(~old).withColumn("request_id", F.monotonically_increasing_id()))
+    requests = held_out.select("request_id", "user_id", "business_id")
+    if train.isEmpty():
+        by_factors = requests.withColumn("stars", F.lit(COLD_DEFAULT))
+    else:
+        by_factors = rec.predict_factor_model(rec.fit_factor_model(train), requests, COLD_DEFAULT)
+    predictions = {
+        "rmse_user_mean": rec.predict_user_mean(train, requests, COLD_DEFAULT_MEAN),
+        "rmse_user_cf": rec.predict_user_cf(train, requests, 0.0, COLD_DEFAULT),
+        "rmse_als": by_factors,
+    }
+    scored = reduce(
+        DataFrame.union,
+        [p.select("request_id", F.lit(name).alias("_name"), F.col("stars").alias("_predicted")) for name, p in predictions.items()],
+    )
+    squared = (F.col("_predicted") - F.col("stars")) ** 2
+    errors = scored.join(held_out.select("request_id", "stars"), "request_id").agg(
+        *[F.sqrt(F.avg(F.when(F.col("_name") == name, squared))).alias(name) for name in predictions]
+    )
+    cold = ~(F.col("user_known") & F.col("business_known"))
+    sizes = rec.flag_known(requests, train).agg(F.count("*").alias("n_held_out"), F.count_if(cold).alias("n_cold"))
+    n_train = train.agg(F.count("*").alias("n_train"))
+    return n_train.crossJoin(sizes).crossJoin(errors)  # one row each
+
+
+def held_out_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the three predictors on the last year of ratings, learnt from the years before."""
+    return prediction_errors(tables.reviews(spark, data_dir), HELD_OUT_FROM)
+
+
 def write_predictions(predictions: DataFrame, out_path: str) -> None:
     """CSV with header user_id, business_id, stars, in request order."""
     sinks.write_csv(predictions, out_path, order_by=["request_id"], columns=["user_id", "business_id", "stars"])
@@ -159,13 +230,15 @@ SELECT q.request_id, q.user_id, q.business_id,
 FROM ({_REQ_SQL}) q LEFT JOIN mu ON mu.user_id = q.user_id
 """
 
-PREDICT_RATINGS_USER_CF_SQL = f"""
+
+def _user_cf_sql(cutoff: float) -> str:
+    return f"""
 WITH t AS ({_TRAIN_SQL}), mu AS (SELECT user_id, avg(stars) AS mean FROM t GROUP BY user_id),
 r AS ({_PAIR_R_SQL}), w AS ({_pearson_sql(include_self=True)}),
 k AS (SELECT DISTINCT user_id, business_id FROM ({_KNOWN_REQ_SQL})),
 nb AS (SELECT k.user_id, k.business_id, sum(w.weight * (r.r - mv.mean)) AS num, sum(w.weight) AS den
        FROM k JOIN r ON r.business_id = k.business_id
-       JOIN w ON w.user_id = k.user_id AND w.other_user_id = r.user_id AND w.weight > 0
+       JOIN w ON w.user_id = k.user_id AND w.other_user_id = r.user_id AND w.weight > {cutoff}
        JOIN mu mv ON mv.user_id = r.user_id GROUP BY 1, 2),
 s AS (SELECT k.user_id, k.business_id,
              least(5.0, greatest(1.0, CASE WHEN nb.den > 0 THEN mu.mean + nb.num / nb.den ELSE mu.mean END)) AS p
@@ -173,3 +246,9 @@ s AS (SELECT k.user_id, k.business_id,
 SELECT q.request_id, q.user_id, q.business_id, coalesce(s.p, 3.0) AS stars
 FROM ({_REQ_SQL}) q LEFT JOIN s ON s.user_id = q.user_id AND s.business_id = q.business_id
 """
+
+
+PREDICT_RATINGS_USER_CF_SQL = _user_cf_sql(0)
+PREDICT_RATINGS_USER_CF_CUTOFF_SQL = " UNION ALL ".join(
+    f"SELECT request_id, CAST({c} AS DOUBLE) AS cutoff, user_id, business_id, stars FROM ({_user_cf_sql(c)})" for c in (0.5, 2.5)
+)

@@ -237,8 +237,8 @@ def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The seven-metric profile of a reviews DataFrame, as one row.
 
     Plan shape: one aggregate over ``useful, stars, text`` for the scalar counts,
-    and one grouped count per id column.  The distinct count and the top-k of an
-    id both come from the same grouped count, so each id column is shuffled once.
+    and two grouped counts per id column: for its distinct count and for its top-k.
+    The counts combine inside each task before they are shuffled.
     Only single-row aggregates are combined at the end.
     """
     scalars = reviews.agg(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions.columns import trim_ws
 from revlens.operators import similarity as sim
+from revlens.operators.components import connected_components
+from revlens.operators.ranking import global_positions
 from revlens.operators.relational import listings, review_edges
 from revlens.sources import sinks, tables
 
@@ -15,6 +17,7 @@ N_HASHES = 150  # min-hash functions per signature
 BANDS = 50  # bands of ...
 ROWS = 3  # ... three consecutive signature values each
 SEED = 42
+REPORT_HEADER = "business_id_1, business_id_2, similarity"
 THRESHOLD = 0.5  # Jaccard similarity kept, inclusive
 
 
@@ -57,8 +60,8 @@ def similar_businesses_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_similar_businesses(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """CSV with header business_id_1, business_id_2, similarity, sorted by the ids."""
-    sinks.write_csv(similar_businesses_lsh(spark, data_dir), out_path, order_by=["business_id_1", "business_id_2"])
+    """The report as text files: one header, then the pairs in id order, over the files in the order of their names."""
+    sinks.write_lines(similar_businesses_report_lines(spark, data_dir), out_path, ["line_no"], text_col="line")
 
 
 def exact_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,28 @@ def exact_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.exact_similar_pairs(edges, "business_id", "user_id", THRESHOLD, "business_id_1", "business_id_2")
 
 
+def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings tied together by chains of similar listings, with the smallest id and the size of
+    their group: the likely duplicates to merge."""
+    links = exact_similar_businesses(spark, data_dir).select(F.col("business_id_1").alias("a"), F.col("business_id_2").alias("b"))
+    members = connected_components(links).select(F.col("node").alias("business_id"), F.col("root").alias("group_id"))
+    return members.join(members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select(
+        "business_id", "group_id", "group_size"
+    )
+
+
+def report_lines(pairs: DataFrame) -> DataFrame:
+    """``line_no, line``: a header, then each similar pair in id order."""
+    ranked = global_positions(pairs, ["business_id_1", "business_id_2"], "line_no", base=2)
+    head = pairs.sparkSession.range(1, 2).select(F.col("id").alias("line_no"), F.lit(REPORT_HEADER).alias("line"))
+    return head.union(ranked.select("line_no", F.concat_ws(",", "business_id_1", "business_id_2", F.col("similarity").cast("string"))))
+
+
+def similar_businesses_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered text lines of the similar-businesses report."""
+    return report_lines(similar_businesses_lsh(spark, data_dir))
+
+
 def listing_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer overlap of listings sharing a (trimmed, lower-cased) name and city."""
     l = listings(tables.businesses(spark, data_dir).select("business_id", "name", "city")).where(
@@ -138,3 +163,18 @@ SELECT c.s1 AS business_id_1, c.s2 AS business_id_2, c.common / (n1.n + n2.n - c
 FROM c JOIN n n1 ON n1.s = c.s1 JOIN n n2 ON n2.s = c.s2
 WHERE c.common / (n1.n + n2.n - c.common) >= 0.5
 """
+
+SIMILAR_BUSINESSES_REPORT_LINES_SQL = f"""
+SELECT CAST(1 AS BIGINT) AS line_no, '{REPORT_HEADER}' AS line
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY business_id_1, business_id_2),
+       business_id_1 || ',' || business_id_2 || ',' || CAST(similarity AS VARCHAR)
+FROM ({SIMILAR_BUSINESSES_LSH_SQL})
+"""
+
+SIMILAR_BUSINESS_GROUPS_SQL = f"""
+WITH RECURSIVE p AS ({EXACT_SIMILAR_BUSINESSES_SQL}),
+l AS (SELECT business_id_1 AS a, business_id_2 AS b FROM p UNION SELECT business_id_2, business_id_1 FROM p),
+r(a, b) AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON l.a = r.b)
+SELECT a AS business_id, min(b) AS group_id, count(*) AS group_size FROM r GROUP BY a
+"""

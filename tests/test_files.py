@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import recommend
+from revlens.plans import itemset_jobs, review_stats, similarity_jobs, states
 from revlens.sources import files, tables
 
 
@@ -67,3 +69,34 @@ def test_csv_empty_fields_are_null_and_header_names_can_differ(spark, scratch_di
         spark, folder, schema, header=["user_id", " business_id", " stars"]
     ).collect()
     assert sorted(tuple(r) for r in rows) == [("u1", "b1", 4.0), ("u2", None, 3.5), ("u3", "b3", None)]
+
+
+def test_jobs_run_from_text_exports(spark, sf_mid, scratch_dir):
+    reviews, businesses = tables.reviews(spark, sf_mid), tables.businesses(spark, sf_mid)
+    for name, df in (("reviews", reviews), ("businesses", businesses)):
+        df.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(os.path.join(scratch_dir, name))
+    rated = reviews.select("user_id", "business_id", "stars").dropna()
+    rated.repartition(3).write.option("header", True).csv(os.path.join(scratch_dir, "ratings"))
+    from_json = files.read_json_lines(spark, os.path.join(scratch_dir, "reviews"), tables.REVIEWS_SCHEMA)
+    listings = files.read_json_lines(spark, os.path.join(scratch_dir, "businesses"), tables.BUSINESSES_SCHEMA)
+    ratings = files.read_ratings_csv(spark, os.path.join(scratch_dir, "ratings"))
+    requests = tables.rating_requests(spark, sf_mid).dropna()
+
+    assert review_stats.review_profile(from_json).first() == review_stats.review_profile(reviews).first()
+    averages = [
+        {r.state: r.stars for r in states.state_averages(*t).collect()} for t in ((from_json, listings), (reviews, businesses))
+    ]
+    assert averages[0] == pytest.approx(averages[1]) and averages[0]
+    _same_rows(itemset_jobs.frequent_business_sets(ratings), itemset_jobs.frequent_business_sets(rated))
+    similar = [similarity_jobs.similar_pairs_lsh(similarity_jobs.business_edges(t)) for t in (ratings, rated)]
+    _same_rows(*similar)
+    _same_rows(*[recommend.predict_user_mean(t, requests) for t in (ratings, rated)])
+
+
+def test_rating_export_keeps_ids_as_written(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "ids")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:  # ids made up for the test
+        fh.write('user_id,business_id,stars\n 007 ,"a,""b""",4.0\nuser_id,business_id,stars\n"",B\\,3.5\n,x,1\n')
+    rows = files.read_ratings_csv(spark, folder).collect()
+    assert sorted(tuple(r) for r in rows) == [("", "B\\", 3.5), ("", "x", 1.0), (" 007 ", 'a,"b"', 4.0)]

@@ -1,4 +1,5 @@
 import math
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,42 @@ def test_dense_codes_sort_as_text(spark):
     assert [(r.user_id, r.code) for r in dense_codes(df, "user_id").orderBy("code").collect()] == [
         ("10", 0), ("9", 1), ("a", 2)
     ]
+
+
+def test_prediction_errors_by_hand(spark):
+    rows = [
+        ("u1", "a", 4.0, 0), ("u1", "b", 2.0, 0), ("u2", "a", 5.0, 0),
+        # held out: u1's mean is 3, and only u1 has a weight above 0 among a's raters; u9 is unknown
+        ("u1", "a", 5.0, 100), ("u9", "a", 3.6, 200),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, business_id string, stars double, t long")
+    reviews = df.withColumn("date", F.timestamp_seconds("t")).drop("t")
+    split = datetime.fromtimestamp(100, timezone.utc)
+    row = rj.prediction_errors(reviews, split).first()
+    assert (row.n_train, row.n_held_out, row.n_cold) == (3, 2, 1)
+    assert row.rmse_user_mean == pytest.approx(math.sqrt(4 / 2))
+    assert row.rmse_user_cf == pytest.approx(math.sqrt((1 + 0.36) / 2))
+    assert row.rmse_als >= 0
+    nothing_old = rj.prediction_errors(reviews, datetime.fromtimestamp(0, timezone.utc)).first()
+    assert (nothing_old.n_train, nothing_old.n_cold) == (0, 5)
+    assert rj.prediction_errors(reviews, datetime.fromtimestamp(999, timezone.utc)).first().rmse_als is None
+
+
+def test_recommendations_are_the_best_unrated(spark, sf_mid):
+    train = training_rows(tables.reviews(spark, sf_mid)).select("user_id", "business_id", "stars")
+    model = rec.fit_factor_model(train)
+    got = {}
+    for r in rec.recommend_unrated(model, train, 10).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r)
+    factors = {(r.entity, r.id): r.features for r in model.factors().collect()}
+    rated = {}
+    for r in train.collect():
+        rated.setdefault(r.user_id, set()).add(r.business_id)
+    assert got.keys() == rated.keys()
+    listings = [i for kind, i in factors if kind == "business"]
+    for user in sorted(rated, key=lambda u: -len(rated[u]))[:20] + sorted(rated)[:20]:
+        mine = factors["user", user]
+        scores = [sum(x * y for x, y in zip(mine, factors["business", b])) for b in listings if b not in rated[user]]
+        assert [r.rank for r in got[user]] == list(range(1, 11))
+        assert not rated[user] & {r.business_id for r in got[user]}
+        assert [r.score for r in got[user]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-4)
