@@ -37,11 +37,6 @@ def clamp_rating(c, lo: float = 1.0, hi: float = 5.0) -> Column:
     return F.when(x > hi, F.lit(hi)).when(x < lo, F.lit(lo)).otherwise(x)
 
 
-def md5_prefix_int(c) -> Column:
-    """First eight hex digits of md5 of a string, as a non-negative long (0 .. 2^32-1)."""
-    return F.conv(F.substring(F.md5(col_of(c)), 1, 8), 16, 10).cast("long")
-
-
 def is_header_request(user_col="user_id", business_col="business_id") -> Column:
     """A stray CSV header line that ended up as a data row."""
     return (col_of(user_col) == "user_id") & (col_of(business_col) == "business_id")

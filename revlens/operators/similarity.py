@@ -1,8 +1,7 @@
 """Set similarity over a bipartite edge table ``(set_id, member)``.
 
-* ``minhash_signatures`` - one aggregate of ``n_hashes`` minima per set, each
-  hash an arithmetic function of the member's md5 prefix.  The aggregate is
-  combined map-side, so a set holding a large share of the edges (the busiest
+* ``minhash_signatures`` - ``n_hashes`` minima per set, each of a 64-bit hash of
+  the member.  The aggregate is combined map-side, so a set holding a large share of the edges (the busiest
   listing) is reduced inside every task before the shuffle.
 * ``lsh_bands`` / ``lsh_candidate_pairs`` - banding: sets that agree on all
   values of any band become a candidate pair (equi-join on band and bucket).
@@ -12,39 +11,22 @@
   prefix filtering: members are ordered rarest first and each set is indexed
   only by the first ``n - ceil(t * n) + 1`` of its members.  Any two sets with
   Jaccard >= t share a member in those prefixes, so only pairs meeting in a
-  prefix (and passing the size bound) are verified.
+  prefix are verified, and of these only pairs of like size whose members from
+  there on are enough for t.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import md5_prefix_int
 from revlens.operators.ranking import global_positions
 
-PRIME = 2147483647  # 2^31 - 1, the modulus of the hash family
+#: Minima that one aggregate keeps.  Spark compiles aggregates of up to 100 columns only.
+_MINIMA = 75
 _EPS = 1e-9
 
 
-def _md5_prefix(text: str) -> int:
-    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
-
-
-def minhash_coefficients(n_hashes: int = 150, seed: int = 42) -> list[tuple[int, int]]:
-    """``(a_k, b_k)`` of the hash family ``h_k(m) = (a_k * H(m) + b_k) mod p``.
-
-    ``a_k = 1 + H("a:<seed>:<k>") mod (p - 1)`` and ``b_k = H("b:<seed>:<k>") mod p``,
-    where ``H`` is the first eight hex digits of md5 read as an integer.
-    """
-    return [
-        (1 + _md5_prefix(f"a:{seed}:{k}") % (PRIME - 1), _md5_prefix(f"b:{seed}:{k}") % PRIME)
-        for k in range(n_hashes)
-    ]
-
-
 def minhash_signatures(
     edges: DataFrame,
     set_col: str,
@@ -53,16 +35,23 @@ def minhash_signatures(
     seed: int = 42,
     out_col: str = "signature",
 ) -> DataFrame:
-    """``set_col, signature``: for each hash, the minimum over the set's members."""
-    coeffs = minhash_coefficients(n_hashes, seed)
+    """``set_col, signature``: for each hash, the minimum over the set's members.
+
+    Hash ``k`` of a member is ``xxhash64(xxhash64(seed, member), k)``, a signed 64-bit number.
+    """
+    parts = -(-n_hashes // _MINIMA)
+    width = -(-n_hashes // parts)
     # The member's base hash is computed once per edge, before the aggregate.
-    hashed = edges.where(F.col(set_col).isNotNull() & F.col(member_col).isNotNull()).select(
-        set_col, (md5_prefix_int(member_col) % PRIME).alias("_hm")
+    hashed = (
+        edges.where(F.col(set_col).isNotNull() & F.col(member_col).isNotNull())
+        .select(set_col, F.xxhash64(F.lit(seed), member_col).alias("_hm"))
+        .select(set_col, "_hm", F.explode(F.array(*[F.lit(p * width) for p in range(parts)])).alias("_first"))
     )
-    # (a * x + b) < 2^62: no overflow in a long.
-    minima = [F.min((F.lit(a) * F.col("_hm") + F.lit(b)) % PRIME).alias(f"_h{k}") for k, (a, b) in enumerate(coeffs)]
-    sig = hashed.groupBy(set_col).agg(*minima)
-    return sig.select(set_col, F.array(*[F.col(f"_h{k}") for k in range(n_hashes)]).alias(out_col))
+    minima = [F.min(F.xxhash64("_hm", F.col("_first") + k)).alias(f"_h{k}") for k in range(width)]
+    pieces = hashed.groupBy(set_col, "_first").agg(*minima)
+    piece = F.struct("_first", F.array(*[f"_h{k}" for k in range(width)]).alias("values"))
+    whole = pieces.groupBy(set_col).agg(F.array_sort(F.collect_list(piece)).alias("_pieces"))
+    return whole.select(set_col, F.slice(F.flatten("_pieces.values"), 1, n_hashes).alias(out_col))
 
 
 def lsh_bands(signatures: DataFrame, set_col: str, bands: int = 50, rows: int = 3, sig_col: str = "signature") -> DataFrame:
@@ -152,15 +141,17 @@ def exact_similar_pairs(
         positioned.join(starts, "_s")
         .join(sizes, "_s")
         .where(F.col("_pos") - F.col("_start") < prefix_len)
-        .select("_s", "_m", "_n")
+        .select("_s", "_m", "_n", (F.col("_n") - F.col("_pos") + F.col("_start")).alias("_left"))
     )
-    a = prefixes.select(F.col("_s").alias(id1), "_m", F.col("_n").alias("_n1"))
-    b = prefixes.select(F.col("_s").alias(id2), "_m", F.col("_n").alias("_n2"))
+    a = prefixes.select(F.col("_s").alias(id1), "_m", F.col("_n").alias("_n1"), F.col("_left").alias("_left1"))
+    b = prefixes.select(F.col("_s").alias(id2), "_m", F.col("_n").alias("_n2"), F.col("_left").alias("_left2"))
     small = F.least("_n1", "_n2")
     large = F.greatest("_n1", "_n2")
+    # Where a pair first meets, it has no common member behind it: all of them are among those left in both sets.
+    enough = F.least("_left1", "_left2") * (1 + threshold) >= (small + large) * threshold - _EPS
     candidates = (
         a.join(b, "_m")
-        .where((F.col(id1) < F.col(id2)) & (small >= large * threshold - _EPS))
+        .where((F.col(id1) < F.col(id2)) & (small >= large * threshold - _EPS) & enough)
         .select(id1, id2)
         .distinct()
     )

@@ -114,14 +114,16 @@ _EDGES_SQL = (
     "SELECT DISTINCT business_id AS s, user_id AS m FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL"
 )
 
-EXACT_SIMILAR_BUSINESSES_SQL = f"""
+# Every pair of businesses that share a reviewer.
+PAIR_OVERLAP_SQL = f"""
 WITH e AS ({_EDGES_SQL}), n AS (SELECT s, count(*) AS n FROM e GROUP BY s),
 c AS (SELECT a.s AS s1, b.s AS s2, count(*) AS common FROM e a JOIN e b ON a.m = b.m AND a.s < b.s GROUP BY 1, 2)
 SELECT c.s1 AS business_id_1, c.s2 AS business_id_2, c.common / (n1.n + n2.n - c.common) AS similarity
 FROM c JOIN n n1 ON n1.s = c.s1 JOIN n n2 ON n2.s = c.s2
-WHERE c.common / (n1.n + n2.n - c.common) >= 0.5
 """
 
+EXACT_SIMILAR_BUSINESSES_SQL = f"SELECT * FROM ({PAIR_OVERLAP_SQL}) WHERE similarity >= 0.5"
+
 LISTING_PAIR_JACCARD_SQL = f"""
 WITH e AS ({_EDGES_SQL}), n AS (SELECT s, count(*) AS n FROM e GROUP BY s),
 l AS (SELECT business_id, lower(trim(any_value(name))) AS name, trim(any_value(city)) AS city FROM businesses
@@ -138,40 +140,6 @@ SELECT p.b1 AS business_id_1, p.b2 AS business_id_2, p.name, p.city,
 FROM p LEFT JOIN c ON c.b1 = p.b1 AND c.b2 = p.b2 LEFT JOIN n n1 ON n1.s = p.b1 LEFT JOIN n n2 ON n2.s = p.b2
 """
 
-# Replays the seeded hash family and the banding, so candidates match exactly.
-_LSH_CANDIDATES_SQL = f"""
-WITH e AS ({_EDGES_SQL}),
-k AS (SELECT range AS k,
-             1 + CAST('0x' || substr(md5('a:{SEED}:' || range), 1, 8) AS BIGINT) % 2147483646 AS a,
-             CAST('0x' || substr(md5('b:{SEED}:' || range), 1, 8) AS BIGINT) % 2147483647 AS b
-      FROM range({N_HASHES})),
-h AS (SELECT s, CAST('0x' || substr(md5(m), 1, 8) AS BIGINT) % 2147483647 AS x FROM e),
-sig AS (SELECT h.s, k.k, min((k.a * h.x + k.b) % 2147483647) AS v FROM h, k GROUP BY h.s, k.k),
-bd AS (SELECT s, k // {ROWS} AS band, list(v ORDER BY k) AS bucket FROM sig GROUP BY s, k // {ROWS})
-SELECT DISTINCT a.s AS business_id_1, b.s AS business_id_2
-FROM bd a JOIN bd b ON a.band = b.band AND a.bucket = b.bucket AND a.s < b.s
-"""
-
-LSH_CANDIDATE_PAIRS_SQL = _LSH_CANDIDATES_SQL
-
-SIMILAR_BUSINESSES_LSH_SQL = f"""
-WITH cand AS ({_LSH_CANDIDATES_SQL}), e AS ({_EDGES_SQL}), n AS (SELECT s, count(*) AS n FROM e GROUP BY s),
-c AS (SELECT cand.business_id_1 AS s1, cand.business_id_2 AS s2, count(*) AS common
-      FROM cand JOIN e a ON a.s = cand.business_id_1 JOIN e b ON b.s = cand.business_id_2 AND b.m = a.m
-      GROUP BY 1, 2)
-SELECT c.s1 AS business_id_1, c.s2 AS business_id_2, c.common / (n1.n + n2.n - c.common) AS similarity
-FROM c JOIN n n1 ON n1.s = c.s1 JOIN n n2 ON n2.s = c.s2
-WHERE c.common / (n1.n + n2.n - c.common) >= 0.5
-"""
-
-SIMILAR_BUSINESSES_REPORT_LINES_SQL = f"""
-SELECT CAST(1 AS BIGINT) AS line_no, '{REPORT_HEADER}' AS line
-UNION ALL
-SELECT 1 + row_number() OVER (ORDER BY business_id_1, business_id_2),
-       business_id_1 || ',' || business_id_2 || ',' || CAST(similarity AS VARCHAR)
-FROM ({SIMILAR_BUSINESSES_LSH_SQL})
-"""
-
 SIMILAR_BUSINESS_GROUPS_SQL = f"""
 WITH RECURSIVE p AS ({EXACT_SIMILAR_BUSINESSES_SQL}),
 l AS (SELECT business_id_1 AS a, business_id_2 AS b FROM p UNION SELECT business_id_2, business_id_1 FROM p),
