@@ -17,6 +17,9 @@ from revlens.operators.relational import (
 from revlens.sources import sinks, tables
 from revlens.sources.tables import REVIEW_COLUMNS
 
+#: So many review ids are broadcast at most, about 50 MB.
+BROADCAST_IDS = 1_000_000
+
 # ---------------------------------------------------------------- listings
 
 
@@ -69,16 +72,20 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     """One row per review_id: the version with the latest date; ties go to higher
     stars, then greater useful, then greater text (nulls lowest).
 
-    A grouped ``max`` over a struct whose leading fields are the tie-break keys:
-    struct ordering compares fields left to right with nulls lowest.  Spark sorts
-    by ``review_id`` for it, before and after the shuffle.
+    Most reviews have one version.  A count over the ids alone finds the repeated ones, and only their
+    rows are grouped.  While these ids are few enough to broadcast, no other review's text is shuffled.
     """
+    repeated = reviews.groupBy(F.col("review_id").alias("_id")).count().where("count > 1").select("_id")
+    if repeated.count() <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    same = F.col("review_id").eqNullSafe(F.col("_id"))
+    once = reviews.join(repeated, same, "left_anti").select(*REVIEW_COLUMNS)
+    # A struct's leading fields decide its order, nulls lowest.
     order_fields = ["date", "stars", "useful", "text"]
     rest = [c for c in REVIEW_COLUMNS if c not in order_fields and c != "review_id"]
-    best = F.max(F.struct(*[F.col(c) for c in order_fields + rest])).alias("_v")
-    return reviews.groupBy("review_id").agg(best).select(
-        "review_id", *[F.col(f"_v.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"]
-    )
+    best = F.max(F.struct(*order_fields, *rest)).alias("_v")
+    latest = reviews.join(repeated, same, "left_semi").groupBy("review_id").agg(best)
+    return once.union(latest.select(*["review_id" if c == "review_id" else f"_v.{c}" for c in REVIEW_COLUMNS]))
 
 
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
