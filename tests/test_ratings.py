@@ -141,3 +141,10 @@ def test_recommendations_are_the_best_unrated(spark, sf_mid):
         assert [r.rank for r in got[user]] == list(range(1, 11))
         assert not rated[user] & {r.business_id for r in got[user]}
         assert [r.score for r in got[user]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-4)
+
+
+def test_raters_without_an_opinion_change_no_prediction(spark, train, requests):
+    # 300 made-up users give a very popular listing and one other the same stars
+    crowd = spark.range(300).select(F.concat(F.lit("c"), "id").alias("user_id"), F.explode(F.array(F.lit("a"), F.lit("d"))).alias("business_id"), F.lit(5.0).alias("stars"))
+    alone, crowded = _by_id(rec.predict_user_cf(train, requests)), _by_id(rec.predict_user_cf(train.union(crowd), requests))
+    assert crowded == pytest.approx(alone)
