@@ -24,6 +24,8 @@ from revlens.llm.page_templates import page
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TEXT = frozenset("head title script style template noscript svg iframe object select textarea button option".split())
+#: Elements that can stand in a page's head.  Any other start tag, or text, ends a head left open.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Elements that do not end the block they stand in.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph.
@@ -59,7 +61,13 @@ class Blocks(HTMLParser):
             if gone == tag:
                 return
 
+    def end_open_head(self) -> None:
+        if self.path and self.path[-1][0] == "head":
+            self.pop("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_open_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
@@ -83,6 +91,8 @@ class Blocks(HTMLParser):
             self.pop(tag)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_open_head()
         if not self.hidden:
             self.text.append(data)
             if any(t == "a" for t, _ in self.path[-3:]):

@@ -232,6 +232,13 @@ def test_main_text_of_pages(spark):
     assert got[1] == got[2] == "" and got[4] == ""
 
 
+def test_a_head_left_open_hides_no_text():
+    head, text = "<html><head><meta charset=utf-8>\n<title>The <b>no</b></title><noscript><img src=x>no</noscript>\n", "<h1>Fish</h1><p>and <i>chips</i>"
+    for page in (f"{head}<body>{text}</body></html>", f"{head}{text}</html>", f"{head}</head>{text}"):
+        assert [b[1] for b in html_text.Blocks(page).found] == ["Fish", "and chips"]
+    assert [b[1] for b in html_text.Blocks(f"{head}Loose words{text}").found] == ["Loose words", "Fish", "and chips"]
+
+
 def test_lstm_gradients_match_differences():
     rng = np.random.default_rng(0)
     model, lengths = html_text.BlockLabeller(), np.array([3, 1])
