@@ -5,8 +5,9 @@ its n-grams, and a linear softmax turns that mean into the chance that the passa
 toxic.  Vectors and softmax are learnt together.  A misspelt or inflected word shares most
 n-grams with the word it comes from, so it scores alike even if training never showed it.
 
-A few insults in a long text would vanish in one mean, so a text is read as
-consecutive passages of equal length and scores as its most toxic passage.
+A single insult would vanish in the mean of many words, the more so where few examples teach
+its weight.  So a text is read as consecutive passages of two words and scores as its most
+toxic passage.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from revlens.llm.ngrams import LetterTable, WordMemory, code_points, expand, sli
 SIZES = (3, 4, 5)
 BITS = 18
 DIMENSIONS = 8
-PASSAGE_WORDS = 8
+PASSAGE_WORDS = 2
 #: A shorter passage is filled up with n-grams that say nothing.
-LEAST_NGRAMS = 100
+LEAST_NGRAMS = 10
 
 
 @dataclass

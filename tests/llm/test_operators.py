@@ -197,6 +197,22 @@ def test_toxicity_finds_unseen_misspellings():
     assert toxicity.train([], []).score(["x", None]).max() < 0.01
 
 
+def test_toxicity_learns_single_insults_from_few_examples():
+    rng = np.random.default_rng(0)
+    kinds = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "en", "il")]
+    insults = ["wretchpig", "foulmug", "gobnurk", "zitheap"]
+
+    def texts(count, toxic):
+        made = [syllables(rng, kinds, 60).split() for _ in range(count)]
+        for words in made[:toxic]:
+            words[rng.integers(60)] = rng.choice(insults)
+        return [" ".join(words) for words in made]
+
+    model = toxicity.train(texts(330, 45), [1] * 45 + [0] * 285)
+    rejected = model.score(texts(200, 100)) >= 0.5
+    assert rejected[:100].sum() >= 90 and rejected[100:].sum() <= 5
+
+
 def test_quality_finds_the_bad_part_of_a_long_text():
     rng = np.random.default_rng(0)
     kinds = ["ba", "do", "ri", "su", "ken", "la"]
