@@ -23,8 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the toxicity classifier rejects.  A null text counts as empty."""
-    model = queries.toxicity_model(spark, docs, sf_dir)
+    """Drops documents that the toxicity classifier rejects.  A null text counts as empty.
+
+    The classifier learns from all labelled documents in ``sf_dir``, also from those no longer in ``docs``.
+    """
+    model = queries.toxicity_model(spark, queries.read(spark, sf_dir, "documents"), sf_dir)
     return docs.where(toxicity.toxicity(model, F.col("text")) < queries.TOXIC_FROM)
 
 

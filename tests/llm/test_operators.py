@@ -213,6 +213,18 @@ def test_toxicity_learns_single_insults_from_few_examples():
     assert rejected[:100].sum() >= 90 and rejected[100:].sum() <= 5
 
 
+def test_toxicity_stage_learns_from_documents_already_dropped(spark, tmp_path):
+    from corpus_pipeline import drop_toxic
+
+    rng = np.random.default_rng(0)
+    texts = [syllables(rng, ["ba", "do", "ri", "su"], 20) + " wretchpig" * (i % 2) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs.where("doc_id % 2 = 0").union(spark.createDataFrame([(1000, "bado wretchpig suri")], docs.schema))
+    assert {r.doc_id for r in drop_toxic(spark, left, str(tmp_path)).collect()} == set(range(0, 200, 2))
+
+
 def test_quality_finds_the_bad_part_of_a_long_text():
     rng = np.random.default_rng(0)
     kinds = ["ba", "do", "ri", "su", "ken", "la"]
