@@ -32,14 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group: the one with the smallest id.
-
-    Of repeated rows with one id, one stays.  Documents without an id cannot be told apart and all stay.
-    """
-    named = docs.where("doc_id is not null")
-    groups = simhash.near_duplicates(named, words=3, max_bits=3)
-    kept = named.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keeps one document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    return simhash.one_of_each(docs, words=3, max_bits=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,15 +53,16 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``id`` and ``fp`` (the 64 bits as a signed long) for every document."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int, *more: str) -> DataFrame:
+    """``id`` and ``fp`` (the 64 bits as a signed long) for every document, and ``more`` columns of longs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.fromiter((fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64)), *batch.columns[2:]], ["id", "fp", *more])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(run, "id long, fp long")
+    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *more)
+    return chosen.mapInArrow(run, ", ".join(f"{name} long" for name in ("id", "fp", *more)))
 
 
 def byte_at(fp: Column, position: int) -> Column:
@@ -101,3 +102,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """One whole row of each near-duplicate group: the one with the smallest id, null last.
+
+    Groups are those of ``near_duplicates``, told apart by their fingerprints, so ids may be null or repeat.
+    Among rows with one id, a hash of all columns decides, alike in every run.
+    """
+    keyed = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    fps = cut_lineage(fingerprints(keyed, id_col, text_col, words, "row_hash"))
+    key = F.struct("id", "row_hash")
+    first = fps.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), key.alias("key"))).alias("first"))
+    roots = connected_components(links(fps, max_bits))
+    linked = first.join(roots, first.fp == roots.node, "left")
+    kept = linked.groupBy(F.coalesce("root", "fp").alias("root")).agg(F.min("first").alias("first")).select("first.key")
+    rows = keyed.withColumn("key", F.struct(F.col(id_col).cast("long").alias("id"), "row_hash"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates, drop_toxic
 from revlens.llm import bpe, html_text, language, packing, quality, simhash, toxicity
 from revlens.llm.approximate_search import cosine_neighbours, hadamard
 from revlens.llm.chat import format_conversations
@@ -109,6 +110,16 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_each_with_repeated_and_missing_ids(spark):
+    rows = [(5, "x y z w"), (5, "a b c d"), (5, "a b c d"), (7, "A b c d"), (None, "x y z w"), (None, "k l m n"), (None, "K l m n"), (None, "o p q r"), (9, None), (8, " ")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(spark, df, "").collect()]
+    assert sorted(got, key=str) == [(5, "a b c d"), (5, "x y z w"), (8, " "), (None, "k l m n"), (None, "o p q r")]
+    again = drop_near_duplicates(spark, df.orderBy(F.desc("text")), "").collect()
+    assert sorted(again, key=str) == sorted(drop_near_duplicates(spark, df, "").collect(), key=str)
+    assert drop_near_duplicates(spark, df.limit(0), "").count() == 0
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, "assistant", "b")]
     rows += [(4, 0, "assistant", "a"), (5, None, None, None), (None, 0, "user", "a")]
@@ -214,8 +225,6 @@ def test_toxicity_learns_single_insults_from_few_examples():
 
 
 def test_toxicity_stage_learns_from_documents_already_dropped(spark, tmp_path):
-    from corpus_pipeline import drop_toxic
-
     rng = np.random.default_rng(0)
     texts = [syllables(rng, ["ba", "do", "ri", "su"], 20) + " wretchpig" * (i % 2) for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
