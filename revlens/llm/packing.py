@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
@@ -89,14 +89,16 @@ def cut_places(ids: np.ndarray, document_ends: np.ndarray, sentence_ends: np.nda
     return places, penalty[places]
 
 
-def lower_case(text: str) -> str:
+def lower_case(text: str, special: Iterable[str] = ()) -> str:
     """The text in lower case where a tokenizer that composes (NFC), then lowers each letter sees no difference.
 
-    Such a tokenizer ignores case, and fewer pieces differ without it.
+    Such a tokenizer ignores case, and fewer pieces differ without it.  Only its ``special`` tokens are
+    matched as they are written, so a text stays as it is if lower case would make or break one.
     """
     lowered = text.lower()
     # Python lowers these two letters by their neighbours or to two characters
     same = "Σ" not in text and "İ" not in text and is_normalized("NFC", lowered)
+    same = same and all(lowered.count(token) == text.count(token) for token in special)
     return lowered if same else text
 
 
@@ -109,6 +111,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = PieceEncoder(self.encode)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.sentence_ends = np.array(sorted(i for t, i in vocabulary.items() if t.removesuffix("</w>") and set(t.removesuffix("</w>")) <= set(".!?")))
 
@@ -119,7 +122,7 @@ class WordTokenizer:
 
     def documents(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``END``, and their numbers."""
-        split = [lower_case(t).replace("\n", " ").split(" ") for t in texts]
+        split = [lower_case(t, self.special).replace("\n", " ").split(" ") for t in texts]
         ids, lengths = self.pieces([piece for pieces in split for piece in pieces])
         counts = np.add.reduceat(lengths, np.cumsum([0, *map(len, split[:-1])])) if split else np.zeros(0, np.int64)
         return np.insert(ids, np.cumsum(counts), END), counts + 1

@@ -20,7 +20,7 @@ from revlens.llm.exact_search import exact_top_k
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
-ODD_TEXTS = [None, "", "a", "<|endoftext|>x", "it's  we'll \n\n x ", "漢字🙂 Ωé́ \x1c\x85.", "ab" * 300, "One two. Three!? " * 2000]
+ODD_TEXTS = [None, "", "a", "<|endoftext|>x", "A <|ENDOFTEXT|> b", "<|endoftext|> <|EndOfText|>", "it's  we'll \n\n x ", "漢字🙂 Ωé́ \x1c\x85.", "ab" * 300, "One two. Three!? " * 2000]
 
 
 def vectors(spark, count=400, width=12):
