@@ -7,13 +7,16 @@ labelled documents; ``held_out`` marks the others, on which their accuracy can b
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import approximate_search, bpe, chat, exact_search, html_text, language, packing, quality, simhash, toxicity
+from revlens.llm import approximate_search, bpe, chat, clustering, exact_search, hard_negatives, html_text, language, packing, quality, simhash, suffix_tree, toxicity
 from revlens.llm.samples import labelled_texts
+from revlens.llm.vector_blocks import usable
 from revlens.sources.tables import table_path
 
 #: Labelled documents that each classifier learns from, at most.
@@ -113,3 +116,42 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     text = html_text.main_text(html_text.train(), F.col("html"))
     return read(spark, data_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whole_embeddings(spark: SparkSession, data_dir: str, scale: int = 256) -> DataFrame:
+    """``id``, ``label`` and ``vector`` of complete embeddings, each component x as floor(``scale`` * x)."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return read(spark, data_dir, "embeddings").where(usable(F.col("embedding"))).select(F.col("vec_id").alias("id"), "label", whole.alias("vector"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of forty centroids for each embedding of 64 components, after five rounds of k-means.
+
+    The first centroids are the vectors whose ids have the smallest hashes, so every run starts alike.
+    """
+    vectors = whole_embeddings(spark, data_dir).where(F.size("vector") == 64)
+    start = vectors.orderBy(F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256), "vector").limit(40)
+    found = clustering.kmeans(vectors, np.array([r.vector for r in start.collect()], np.int64), 5)
+    rows = found.rows.withColumnRenamed("id", "vec_id")
+    totals = {r.cluster: r.total for r in rows.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    of_clusters = [(i, totals.get(i, 0), sum(totals.values()), digest) for i, digest in enumerate(digests)]
+    centroids = spark.createDataFrame(of_clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # one row a centroid
+    return rows.join(F.broadcast(centroids), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, ten rows of other labels that score almost as high.
+
+    Every seventh row counts as having the next label, which stands for wrong labels in the data.
+    """
+    label = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = whole_embeddings(spark, data_dir).withColumn("label", label)
+    return hard_negatives.hard_negatives(rows, rows.where("id % 100 = 0"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's text is, by a suffix tree and by word frequencies, both learnt from four fifths of them."""
+    scored = suffix_tree.text_scores(read(spark, data_dir, "documents"), remainder(5) != 1)
+    return scored.withColumn("held_out", ~F.col("learns")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
