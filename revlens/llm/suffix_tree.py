@@ -14,7 +14,8 @@ its length.  Spark joins the requests of all blocks with the counts of the train
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from revlens.session import cut_lineage
 
-BLOCK_BYTES = 16_000_000
-SLICE_BYTES = 4_000_000
+BLOCK_BYTES = 32_000_000
+SLICE_BYTES = 2_000_000
 #: Bytes of context at most.  A sequence, its context and the byte after it, must fit in a long.
 DEPTH = 5
 END = b"\n"
@@ -60,12 +61,13 @@ def sequences(texts: Sequence[list[bytes]], depth: int) -> tuple[np.ndarray, np.
     return codes[real], sizes
 
 
-def in_slices(texts: Sequence[list[bytes]]):
-    """Consecutive texts of about ``SLICE_BYTES`` together, so that working memory stays small."""
+def in_slices(texts: pa.ChunkedArray) -> Iterator[list[list[bytes]]]:
+    """The words of consecutive texts, about ``SLICE_BYTES`` together, so that working memory stays small."""
     some, held = [], 0
-    for words in texts:
-        some.append(words)
-        held += sum(map(len, words)) + len(words)
+    for text in texts:
+        text = text.as_py() or b""
+        some.append(words_of(text))
+        held += len(text)
         if held >= SLICE_BYTES:
             yield some
             some, held = [], 0
@@ -80,13 +82,13 @@ def requests(depth: int):
         words, codes, counts = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for learns in (True, False):
             texts = table.filter(pc.equal(table["learns"], learns))["text"]
-            for some in in_slices(list(map(words_of, texts.to_pylist()))):
-                if learns:
-                    for text in some:
+            for some in in_slices(texts):
+                for text in some:
+                    if learns:
                         words.update(text)
-                else:
-                    for text in some:
-                        words.update(dict.fromkeys(set(text).difference(words), 0))
+                    else:
+                        for word in text:
+                            words.setdefault(word, 0)
                 found, times = np.unique(sequences(some, depth)[0], return_counts=True)
                 codes, place = np.unique(np.concatenate([codes, found]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, times * learns]), len(codes)).astype(np.int64)
@@ -138,20 +140,25 @@ def block_scores(depth: int):
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         for_words = answers.filter(pc.is_valid(answers["word"]))
-        count = dict(zip(for_words["word"].to_pylist(), for_words["answer"].to_pylist()))
-        frequency = {word: np.log10(n + 0.5) for word, n in count.items()}
+        places = {word: i for i, word in enumerate(for_words["word"].to_pylist())}
+        counts = for_words["answer"].to_numpy()
+        frequencies = np.log10(counts + 0.5)
         for_bytes = answers.filter(pc.is_valid(answers["sequence"]))
         codes, p = for_bytes["sequence"].to_numpy(), for_bytes["answer"].to_numpy()
         order = np.argsort(codes)
         codes, p = codes[order], np.log10(p[order])
-        rows = []
-        for some in in_slices(list(map(words_of, texts["text"].to_pylist()))):
-            found, sizes = sequences(some, depth)
-            scores = np.add.reduceat(p[np.searchsorted(codes, found)], np.cumsum(sizes) - sizes)
-            for words, score in zip(some, scores.tolist()):
-                unknown = sum(map(0.0.__eq__, map(count.__getitem__, words)))
-                rows.append((len(words), len(words) - unknown, sum(map(frequency.__getitem__, words)), score))
-        columns = [pa.array(c) for c in zip(*rows)]
+        found = []
+        for some in in_slices(texts["text"]):
+            tokens = np.fromiter(map(len, some), np.int64, len(some))
+            place = np.fromiter(map(places.__getitem__, chain.from_iterable(some)), np.int32, tokens.sum())
+            starts = np.cumsum(tokens) - tokens
+            known = np.add.reduceat((counts > 0)[place].astype(np.int64), starts)
+            # looking up distinct sequences in their order is much faster than looking up each
+            each, sizes = sequences(some, depth)
+            distinct, place_of_each = np.unique(each, return_inverse=True)
+            scores = np.add.reduceat(p[np.searchsorted(codes, distinct)][place_of_each], np.cumsum(sizes) - sizes)
+            found.append((tokens, known, np.add.reduceat(frequencies[place], starts), scores))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
         return pa.table([texts["id"], texts["learns"], *columns], ["id", "learns", "n_tokens", "n_known", "frequencies", "score"])
 
     return run
