@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.plans.cleaning import latest_versions
 from revlens.session import cut_lineage
+from revlens.sources import change_log
 from revlens.sources import feed as fd
 from revlens.sources import sinks, tables
-from revlens.sources.keyed_table import KeyedTable
-from revlens.sources.tables import REVIEW_COLUMNS
+from revlens.sources.tables import REVIEW_COLUMNS, REVIEWS_SCHEMA
 
 
 def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,33 @@ def upsert_reviews_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(current, changes)
 
 
-def merge_feed_into_table(spark: SparkSession, data_dir: str, table_path: str, n_buckets: int | None = None) -> DataFrame:
-    """Merge the feed into a keyed reviews table at ``table_path`` (updates, inserts,
-    deletes); the table is created from the current reviews when missing.  Running
-    it again with the same feed leaves the table unchanged.  Returns the table."""
-    table = KeyedTable(spark, table_path, ["review_id"], n_buckets)
-    if not table.exists():
-        table.create(latest_versions(tables.reviews(spark, data_dir)), version=-1)
-    changes = fd.change_events(fd.classify_feed(tables.review_feed(spark, data_dir)))
-    table.upsert(changes.select(*REVIEW_COLUMNS, "feed_seq", "deleted"), version=F.col("feed_seq"), deleted=F.col("deleted"))
-    return table.read().select(*REVIEW_COLUMNS)
+#: The reviews table as a change log: rows before the feed have version -1.
+MERGED_SCHEMA = T.StructType([*REVIEWS_SCHEMA.fields, T.StructField("feed_seq", T.LongType())])
+
+
+def write_base(reviews: DataFrame, table_path: str) -> None:
+    """The rows of the reviews table before any delivery: the latest version of each review."""
+    change_log.write(latest_versions(reviews).withColumn("feed_seq", F.lit(-1).cast("long")), table_path, -1)
+
+
+def merge_feed(reviews: DataFrame, feed: DataFrame, table_path: str, batch_id: int) -> None:
+    """Merge one delivery of feed lines into the reviews table at ``table_path``: updates, inserts and deletes.
+
+    Deliveries are numbered from 0, and the first one also writes the table's first rows, made of ``reviews``.  Applying
+    a delivery again changes nothing.
+    """
+    if batch_id == 0:
+        write_base(reviews, table_path)
+    changes = fd.change_events(fd.classify_feed(feed)).withColumnRenamed("deleted", "removed")
+    change_log.write(changes, table_path, batch_id)
+
+
+def merged_reviews(spark: SparkSession, table_path: str) -> DataFrame:
+    """The reviews table after all deliveries, later ``feed_seq`` winning."""
+    return change_log.newest(spark, table_path, MERGED_SCHEMA, ["review_id"], "feed_seq").select(*REVIEW_COLUMNS)
+
+
+def merge_feed_into_table(spark: SparkSession, data_dir: str, table_path: str, batch_id: int = 0) -> DataFrame:
+    """Merge the feed in ``data_dir`` into the reviews table at ``table_path`` as delivery ``batch_id``; returns the table."""
+    merge_feed(tables.reviews(spark, data_dir), tables.review_feed(spark, data_dir), table_path, batch_id)
+    return merged_reviews(spark, table_path)

@@ -60,6 +60,39 @@ def daily_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_daily_counts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "daily"))
 
 
+def user_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per user, built from single events as they stream in, late ones included."""
+    return jobs.run_user_visits(spark, stream_source(data_dir, "events"), new_run_dir(spark, "visits"))
+
+
+def quickly_removed_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews removed by the feed within a year of being written, matched while both stream in."""
+    return jobs.run_quick_removals(
+        spark, stream_source(data_dir, "reviews"), stream_source(data_dir, "review_feed"), new_run_dir(spark, "removals")
+    )
+
+
+def rating_drop_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose ratings of one month fell a full star below all earlier ones, kept current while reviews stream in."""
+    return jobs.run_rating_drop_alerts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "rating-drops"))
+
+
 DAILY_REVIEW_COUNTS_STREAM_SQL = """
 SELECT CAST(date AS DATE) AS day, CAST(count(*) AS BIGINT) AS n, avg(stars) AS mean_stars FROM reviews GROUP BY 1
 """
+
+USER_VISITS_STREAM_SQL = """
+WITH steps AS (SELECT user_id, ts, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE AS new_visit
+               FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+visits AS (SELECT *, sum(CASE WHEN new_visit THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM steps)
+SELECT user_id, min(ts) AS start_time, max(ts) AS end_time, count(*) AS n_events FROM visits GROUP BY user_id, visit
+"""
+
+RATING_DROP_ALERTS_STREAM_SQL = """
+WITH months AS (SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n, sum(stars) AS total
+                FROM reviews WHERE business_id IS NOT NULL AND stars IS NOT NULL GROUP BY ALL)
+SELECT a.business_id, a.month, a.n, a.total / a.n AS stars, sum(b.total) / sum(b.n) AS earlier_stars
+FROM months a JOIN months b ON a.business_id = b.business_id AND b.month < a.month
+WHERE a.n >= 3 GROUP BY a.business_id, a.month, a.n, a.total
+HAVING sum(b.n) >= 3 AND sum(b.total) / sum(b.n) - a.total / a.n >= 1 - 1e-9
+"""

@@ -10,6 +10,9 @@ Every feed row gets exactly one ``kind``: ``review`` (a valid review event),
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ ID_FIELDS = ["review_id", "user_id", "business_id"]
 COUNT_FIELDS = ["useful", "funny", "cool"]
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 EVENT_COLUMNS = [
@@ -29,25 +33,6 @@ EVENT_COLUMNS = [
 REJECT_COLUMNS = ["feed_seq", "received_at", "line", "reason"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _type(v: Column, name: str) -> Column:
-    """JSON type of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID
-    (JSON null), OBJECT<...>, ARRAY<...>; null when the key is absent."""
-    return F.schema_of_variant(_field(v, name))
-
-
-def _present(v: Column, name: str) -> Column:
-    t = _type(v, name)
-    return t.isNotNull() & (t != "VOID")
-
-
-def _absent_or_null(v: Column, name: str) -> Column:
-    return ~_present(v, name)
-
-
 def parse_utc_datetime(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` read as UTC, whatever the session time zone; null
     when the text is not in that form or names no real time."""
@@ -61,81 +46,52 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     Output columns: ``feed_seq, received_at, line, kind, reason`` followed by the
     event fields ``review_id ... date`` (null unless ``kind`` is ``review``;
     ``review_id`` is also set for ``delete``).
+
+    Each step uses the columns of the one before several times, so Spark computes them once: the parsed
+    line, the type and value of every field, the tests, and the kind.
     """
+    fields = [*REQUIRED, *COUNT_FIELDS, "text", "deleted"]
+    casts = {"stars": "double", "deleted": "boolean"} | dict.fromkeys(COUNT_FIELDS, "bigint")
+    types = {f: F.col(f"_types.{f}") for f in fields}
+    # the type of JSON null is VOID, and an absent key has none
+    given = {f: F.coalesce(types[f] != "VOID", F.lit(False)) for f in fields}
     v = F.col("_v")
-    is_object = v.isNotNull() & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-    def text_value(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "string")
-
-    ids_ok = F.lit(True)
-    for f in ID_FIELDS:
-        ids_ok = ids_ok & (_type(v, f) == "STRING") & (text_value(f) != "")
-
-    stars_type = _type(v, "stars")
-    stars = F.try_variant_get(v, "$.stars", "double")
-    stars_ok = (
-        (stars_type.rlike(_NUMERIC) | (stars_type == "STRING"))
-        & stars.isNotNull()
-        & ~F.isnan(stars)
-        & (stars >= 1.0)
-        & (stars <= 5.0)
-    )
-    date = parse_utc_datetime(text_value("date"))
-    date_ok = (_type(v, "date") == "STRING") & date.isNotNull()
-    counts_ok = F.lit(True)
-    for f in COUNT_FIELDS:
-        counts_ok = counts_ok & (
-            _absent_or_null(v, f)
-            | (_type(v, f).rlike(_INTEGRAL) & F.try_variant_get(v, f"$.{f}", "bigint").isNotNull())
-        )
-    text_ok = _absent_or_null(v, "text") | (_type(v, "text") == "STRING")
-
-    is_delete = (
-        is_object
-        & (_type(v, "deleted") == "BOOLEAN")
-        & F.coalesce(F.try_variant_get(v, "$.deleted", "boolean"), F.lit(False))
-        & (_type(v, "review_id") == "STRING")
-        & (text_value("review_id") != "")
-    )
-    missing = F.lit(False)
-    for f in REQUIRED:
-        missing = missing | _absent_or_null(v, f)
-    valid_review = ids_ok & stars_ok & date_ok & counts_ok & text_ok
-
-    kind = (
-        F.when(is_delete, F.lit("delete"))
-        .when(~is_object, F.lit("reject"))
-        .when(missing, F.lit("reject"))
-        .when(valid_review, F.lit("review"))
-        .otherwise(F.lit("reject"))
+
+    parsed = feed.select("feed_seq", "received_at", "line", F.try_parse_json(trim_ws("line")).alias("_v"))
+    typed = F.struct(
+        "feed_seq", "received_at", "line",
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_object"),
+        F.struct(*[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f) for f in fields]).alias("_types"),
+        *[F.try_variant_get(v, f"$.{f}", casts.get(f, "string")).alias(f) for f in fields if f != "date"],
+        F.try_variant_get(v, "$.stars", "string").alias("_stars_text"),
+        parse_utc_datetime(F.try_variant_get(v, "$.date", "string")).alias("date"),
     )
+    # a filter on the kind would otherwise be moved below this step, with a copy of it for each field it tests
+    typed = parsed.select(F.inline(F.array(typed)))
+
+    def id_ok(f: str) -> Column:
+        return (types[f] == "STRING") & (F.col(f) != "")
+
+    stars_ok = (types["stars"].rlike(_NUMERIC) | ((types["stars"] == "STRING") & F.col("_stars_text").rlike(_NUMBER_TEXT))) & F.col("stars").between(1, 5)
+    counts_ok = [~given[f] | (types[f].rlike(_INTEGRAL) & F.col(f).isNotNull()) for f in COUNT_FIELDS]
+    text_ok = ~given["text"] | (types["text"] == "STRING")
+    date_ok = (types["date"] == "STRING") & F.col("date").isNotNull()
+    valid = reduce(and_, [*map(id_ok, ID_FIELDS), stars_ok, date_ok, *counts_ok, text_ok])
+    is_delete = (types["deleted"] == "BOOLEAN") & F.col("deleted") & id_ok("review_id")
     reason = (
-        F.when(is_delete, F.lit(None).cast("string"))
-        .when(~is_object, F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(valid_review, F.lit(None).cast("string"))
-        .otherwise(F.lit("bad_value"))
+        F.when(~F.col("_object"), "not_json")
+        .when(is_delete, "delete")
+        .when(~reduce(and_, [given[f] for f in REQUIRED]), "missing_field")
+        .when(valid, "review")
+        .otherwise("bad_value")
     )
-    parsed = feed.select("feed_seq", "received_at", "line", F.try_parse_json(trim_ws("line")).alias("_v"))
-    is_review = kind == "review"
-
-    def when_review(c: Column) -> Column:
-        return F.when(is_review, c)
-
-    return parsed.select(
-        "feed_seq",
-        "received_at",
-        "line",
-        kind.alias("kind"),
-        reason.alias("reason"),
-        F.when(is_review | is_delete, text_value("review_id")).alias("review_id"),
-        when_review(text_value("user_id")).alias("user_id"),
-        when_review(text_value("business_id")).alias("business_id"),
-        when_review(stars).alias("stars"),
-        *[when_review(F.try_variant_get(v, f"$.{f}", "bigint")).alias(f) for f in COUNT_FIELDS],
-        when_review(text_value("text")).alias("text"),
-        when_review(date).alias("date"),
+    judged = typed.withColumn("_found", reason)
+    event = F.col("_found").isin("review", "delete")
+    labelled = judged.withColumn("kind", F.when(event, F.col("_found")).otherwise("reject")).withColumn("reason", F.when(~event, F.col("_found")))
+    return labelled.select(
+        "feed_seq", "received_at", "line", "kind", "reason",
+        F.when(event, F.col("review_id")).alias("review_id"),
+        *[F.when(F.col("kind") == "review", F.col(f)).alias(f) for f in ("user_id", "business_id", "stars", *COUNT_FIELDS, "text", "date")],
     )
 
 
@@ -147,10 +103,10 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
 
 
-def change_events(classified: DataFrame) -> DataFrame:
-    """Valid review and delete events: ``feed_seq, deleted`` and the review columns."""
+def change_events(classified: DataFrame, *more: str) -> DataFrame:
+    """Valid review and delete events: ``feed_seq, deleted``, the review columns and ``more`` columns."""
     return classified.where(F.col("kind").isin("review", "delete")).select(
         "feed_seq",
         (F.col("kind") == "delete").alias("deleted"),
-        "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date",
+        "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", *more,
     )

@@ -70,6 +70,16 @@ RATING_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+#: Single events of users on the site; only the columns that jobs read.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "businesses": BUSINESSES_SCHEMA,

@@ -13,7 +13,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["reviews", "businesses", "reviewers", "review_feed", "rating_requests"]
+TABLES = ["reviews", "businesses", "reviewers", "review_feed", "rating_requests", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -112,8 +112,8 @@ def test_upsert_matches_replay(spark, sf_mid):
 
 def test_merge_into_table_is_idempotent(spark, sf_mid, scratch_dir):
     path = os.path.join(scratch_dir, "reviews_table")
-    first = {r.review_id: r.asDict() for r in fj.merge_feed_into_table(spark, sf_mid, path, n_buckets=8).collect()}
-    again = {r.review_id: r.asDict() for r in fj.merge_feed_into_table(spark, sf_mid, path, n_buckets=8).collect()}
+    first = {r.review_id: r.asDict() for r in fj.merge_feed_into_table(spark, sf_mid, path).collect()}
+    again = {r.review_id: r.asDict() for r in fj.merge_feed_into_table(spark, sf_mid, path).collect()}
     expected = {r.review_id: r.asDict() for r in fj.upsert_reviews_from_feed(spark, sf_mid).collect()}
     assert first == expected and again == expected
 
@@ -127,19 +127,10 @@ def test_ingest_writes_events_and_quarantine(spark, sf_mid, scratch_dir):
     assert n_ev + n_q + n_del == n_feed and n_q > 0 and n_ev > 0
 
 
-def test_keyed_table_keeps_its_bucket_count(spark, scratch_dir):
-    from revlens.sources.keyed_table import KeyedTable
-
-    path = os.path.join(scratch_dir, "keyed")
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    KeyedTable(spark, path, ["k"], n_buckets=5).create(rows)
-
-    reopened = KeyedTable(spark, path, ["k"])
-    assert reopened.n_buckets == 5
-    reopened.upsert(spark.createDataFrame([("a", 10), ("d", 4)], "k string, v int"), version=1)
-    assert sorted(tuple(r) for r in reopened.read().collect()) == [("a", 10), ("b", 2), ("c", 3), ("d", 4)]
-    buckets = {r._bucket for r in reopened.read_raw().select("_bucket").distinct().collect()}
-    assert buckets <= set(range(5))
-
-    with pytest.raises(ValueError):
-        KeyedTable(spark, path, ["k"], n_buckets=7).upsert(rows, version=2)
+def test_classification_of_odd_numbers_and_keys(spark):
+    """Lines made up for the test: stars in notations that only look like numbers, and a repeated extra key."""
+    event = '{"review_id": "r", "user_id": "u", "business_id": "b", "date": "2026-01-01 00:00:00", "stars": %s}'
+    stars = {'"4"': "review", '" 4.5 "': "review", '"4d"': "reject", '"4f"': "reject", '"0x1p2"': "reject", '"NaN"': "reject", "4e0": "review", "true": "reject", '""': "reject", "6": "reject"}
+    lines = [(i, None, event % text) for i, text in enumerate(stars)]
+    got = fd.classify_feed(spark.createDataFrame(lines, tables.REVIEW_FEED_SCHEMA)).orderBy("feed_seq").collect()
+    assert [r.kind for r in got] == list(stars.values()) and {r.reason for r in got} == {None, "bad_value"}
