@@ -78,6 +78,16 @@ def predict_ratings_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.predict_user_cf(_train(spark, data_dir), _requests(spark, data_dir), 0.0, COLD_DEFAULT)
 
 
+def predict_ratings_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request scored from the user's own ratings of businesses that are rated alike; 3.0 for unknown ids."""
+    return rec.predict_item_cf(_train(spark, data_dir), _requests(spark, data_dir), COLD_DEFAULT)
+
+
+def similar_taste_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users whose ratings of the same businesses rise and fall together (cosine of at least 0.8)."""
+    return rec.similar_tastes(rec.pair_ratings(_train(spark, data_dir)), 0.8)
+
+
 def predict_ratings_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request scored by a rank-4 factor model; 3.0 for unknown ids.
 
@@ -252,3 +262,17 @@ PREDICT_RATINGS_USER_CF_SQL = _user_cf_sql(0)
 PREDICT_RATINGS_USER_CF_CUTOFF_SQL = " UNION ALL ".join(
     f"SELECT request_id, CAST({c} AS DOUBLE) AS cutoff, user_id, business_id, stars FROM ({_user_cf_sql(c)})" for c in (0.5, 2.5)
 )
+
+# the user-based statement with users and businesses in each other's place
+_TURNED = PREDICT_RATINGS_USER_CF_SQL.replace("user_id", "@").replace("business_id", "user_id").replace("@", "business_id")
+PREDICT_RATINGS_ITEM_CF_SQL = f"SELECT request_id, user_id, business_id, stars FROM ({_TURNED})"
+
+SIMILAR_TASTE_USERS_SQL = """
+WITH r AS (SELECT user_id, business_id, max(stars) AS r FROM reviews
+           WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL GROUP BY ALL),
+x AS (SELECT user_id, business_id, r - avg(r) OVER (PARTITION BY user_id) AS x FROM r),
+n AS (SELECT user_id, sqrt(sum(x * x)) AS size FROM x GROUP BY user_id HAVING sum(x * x) > 1e-9)
+SELECT a.user_id AS user_id_1, b.user_id AS user_id_2, count(*) AS n_common, sum(a.x * b.x) / (m.size * n.size) AS similarity
+FROM x a JOIN x b ON a.business_id = b.business_id AND a.user_id < b.user_id JOIN n m ON m.user_id = a.user_id JOIN n ON n.user_id = b.user_id
+GROUP BY a.user_id, b.user_id, m.size, n.size HAVING sum(a.x * b.x) / (m.size * n.size) >= 0.8 - 1e-12
+"""

@@ -1,6 +1,7 @@
 import math
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,21 @@ def test_raters_without_an_opinion_change_no_prediction(spark, train, requests):
     crowd = spark.range(300).select(F.concat(F.lit("c"), "id").alias("user_id"), F.explode(F.array(F.lit("a"), F.lit("d"))).alias("business_id"), F.lit(5.0).alias("stars"))
     alone, crowded = _by_id(rec.predict_user_cf(train, requests)), _by_id(rec.predict_user_cf(train.union(crowd), requests))
     assert crowded == pytest.approx(alone)
+
+
+def test_similar_tastes_equal_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    # business 0 is rated by nearly everyone, mostly far from their other ratings
+    stars = rng.integers(1, 6, (80, 12)).astype(float)
+    stars[:, 0] = rng.choice([1, 5], 80)
+    stars[rng.random(stars.shape) < 0.6] = np.nan
+    rows = [(f"u{i:02}", f"b{j:02}", v) for i, row in enumerate(stars.tolist()) for j, v in enumerate(row) if v == v]
+    taste = np.nan_to_num(stars - np.nanmean(np.where(np.isnan(stars).all(axis=1)[:, None], 0, stars), axis=1)[:, None])
+    size = np.linalg.norm(taste, axis=1)
+    want = {}
+    for i in range(80):
+        for j in range(i + 1, 80):
+            if size[i] and size[j] and (cosine := taste[i] @ taste[j] / size[i] / size[j]) >= 0.6:
+                want[f"u{i:02}", f"u{j:02}"] = (int((~np.isnan(stars[i]) & ~np.isnan(stars[j])).sum()), round(cosine, 9))
+    got = rec.similar_tastes(spark.createDataFrame(rows, "user_id string, business_id string, r double"), 0.6).collect()
+    assert len(want) > 20 and {(r.user_id_1, r.user_id_2): (r.n_common, round(r.similarity, 9)) for r in got} == want
