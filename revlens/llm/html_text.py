@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,15 +35,44 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 
 PATH_SIZE, WORD_SIZE, STATE = 96, 16, 16
 INPUT = PATH_SIZE + WORD_SIZE + 4
+#: Blocks that are labelled at a time, shorter pages padded to the longest; one page may have more.
+CELLS = 50_000
+
+
+@lru_cache(maxsize=50_000)
+def marks(tag: str, names: str) -> int:
+    """An element's tag and names, hashed to bits."""
+    words = (f"<{tag}>", *names.lower().replace("-", " ").replace("_", " ").split())
+    return reduce(or_, (1 << zlib.crc32(w.encode("utf-8", "replace")) % PATH_SIZE for w in words))
+
+
+class Element(NamedTuple):
+    """An open element, with the marks and number of block elements from the root down to it."""
+
+    tag: str
+    marks: int
+    depth: int
+
+
+class Block(NamedTuple):
+    marks: int
+    depth: int
+    text: str
+    linked: int
 
 
 class Blocks(HTMLParser):
-    """Splits a page into blocks of text: ``found`` has each block's path and text, white space collapsed."""
+    """Splits a page into blocks of text: ``found`` has each block's place and text, white space collapsed.
+
+    An open element knows the marks of those around it, and open tags are counted, so the work for a tag
+    does not grow with the depth it stands at.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, ...], str, int]] = []
-        self.path: list[tuple[str, str]] = []
+        self.found: list[Block] = []
+        self.path = [Element("", 0, 0)]
+        self.open: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked, self.hidden = 0, 0
         self.feed(html)
@@ -51,18 +82,19 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((tuple(name for tag, name in self.path if tag not in INLINE), text, self.linked))
+            self.found.append(Block(self.path[-1].marks, self.path[-1].depth, text, self.linked))
         self.text, self.linked = [], 0
 
     def pop(self, tag: str) -> None:
-        while self.path:
-            gone = self.path.pop()[0]
+        while self.open[tag]:
+            gone = self.path.pop().tag
+            self.open[gone] -= 1
             self.hidden -= gone in HIDDEN_TEXT
             if gone == tag:
                 return
 
     def end_open_head(self) -> None:
-        if self.path and self.path[-1][0] == "head":
+        if self.path[-1].tag == "head":
             self.pop("head")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -72,11 +104,16 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
-        if tag in ENDS_PARAGRAPH and any(t == "p" for t, _ in self.path):
+        if tag in ENDS_PARAGRAPH:
             self.pop("p")
         if tag not in VOID:
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            self.path.append((tag, f"{tag} {named}".strip().lower()))
+            around = self.path[-1]
+            if tag in INLINE:
+                self.path.append(Element(tag, around.marks, around.depth))
+            else:
+                named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+                self.path.append(Element(tag, around.marks | marks(tag, named), around.depth + 1))
+            self.open[tag] += 1
             self.hidden += tag in HIDDEN_TEXT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,37 +124,26 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(t == tag for t, _ in self.path):
-            self.pop(tag)
+        self.pop(tag)
 
     def handle_data(self, data: str) -> None:
         if not data.isspace():
             self.end_open_head()
         if not self.hidden:
             self.text.append(data)
-            if any(t == "a" for t, _ in self.path[-3:]):
+            if any(e.tag == "a" for e in self.path[-3:]):
                 self.linked += len(data)
 
 
-@lru_cache(maxsize=50_000)
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed tags and names along a path."""
-    x = np.zeros(PATH_SIZE)
-    for element in path:
-        tag, *names = element.replace("-", " ").replace("_", " ").split()
-        for name in (f"<{tag}>", *names):
-            x[zlib.crc32(name.encode("utf-8", "replace")) % PATH_SIZE] = 1
-    return x
-
-
-def block_vectors(blocks: Sequence[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     x = np.zeros((len(blocks), INPUT))
-    for row, (path, text, linked) in zip(x, blocks):
-        row[:PATH_SIZE] = path_vector(path)
-        words = text.split(" ")
+    places = np.frombuffer(b"".join(b.marks.to_bytes(PATH_SIZE // 8, "little") for b in blocks), np.uint8)
+    x[:, :PATH_SIZE] = np.unpackbits(places.reshape(-1, PATH_SIZE // 8), axis=1, bitorder="little")
+    for row, block in zip(x, blocks):
+        words = block.text.split(" ")
         hashed = np.bincount([zlib.crc32(w.encode("utf-8", "replace")) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE:-4] = hashed / len(words)
-        row[-4:] = np.log1p(len(words)) / 4, min(1, linked / len(text)), text[-1] in ".!?", len(path) / 8
+        row[-4:] = np.log1p(len(words)) / 4, min(1, block.linked / len(block.text)), block.text[-1] in ".!?", block.depth / 8
     return x
 
 
@@ -134,8 +160,8 @@ class BlockLabeller:
         for d in ("forward", "backward"):
             self.weights[d][-1, STATE : 2 * STATE] = 1
 
-    def read(self, x: np.ndarray, lengths: np.ndarray, direction: str) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """States after each block of padded pages ``x`` (page, block, feature), and what training needs."""
+    def read(self, x: np.ndarray, lengths: np.ndarray, direction: str, training: bool = False) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """States after each block of padded pages ``x`` (page, block, feature), and what ``training`` needs."""
         pages, blocks, _ = x.shape
         w, h, c = self.weights[direction], np.zeros((pages, STATE)), np.zeros((pages, STATE))
         states, steps = np.zeros((pages, blocks, STATE)), []
@@ -146,7 +172,8 @@ class BlockLabeller:
             g = np.tanh(gates[:, 3 * STATE :])
             live = (t < lengths)[:, None]
             new = np.where(live, f * c + i * g, 0)
-            steps.append((t, h, c, i, f, o, g, new, live))
+            if training:
+                steps.append((t, h, c, i, f, o, g, new, live))
             c = new
             h = np.where(live, o * np.tanh(c), 0)
             states[:, t] = h
@@ -158,20 +185,22 @@ class BlockLabeller:
         labels = [np.zeros(0, bool)] * len(pages)
         order = np.argsort(lengths, kind="stable")
         order = order[lengths[order] > 0]
-        for some in np.split(order, range(128, len(order), 128)):
-            if len(some):
-                x = np.zeros((len(some), lengths[some].max(), INPUT))
-                for row, i in zip(x, some):
-                    row[: lengths[i]] = pages[i]
-                states = np.concatenate([self.read(x, lengths[some], d)[0] for d in ("forward", "backward")], axis=2)
-                chosen = states @ self.weights["out"][:-1] + self.weights["out"][-1] > 0
-                for row, i in zip(chosen, some):
-                    labels[i] = row[: lengths[i]]
+        while len(order):
+            # the longest pages that fit together, at least one
+            count = min(len(order), 128, max(1, CELLS // lengths[order[-1]]))
+            order, some = order[:-count], order[-count:]
+            x = np.zeros((count, lengths[some].max(), INPUT))
+            for row, i in zip(x, some):
+                row[: lengths[i]] = pages[i]
+            states = np.concatenate([self.read(x, lengths[some], d)[0] for d in ("forward", "backward")], axis=2)
+            chosen = states @ self.weights["out"][:-1] + self.weights["out"][-1] > 0
+            for row, i in zip(chosen, some):
+                labels[i] = row[: lengths[i]]
         return labels
 
     def slopes(self, x: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the cross-entropy over all blocks."""
-        read = {d: self.read(x, lengths, d) for d in ("forward", "backward")}
+        read = {d: self.read(x, lengths, d, training=True) for d in ("forward", "backward")}
         states = np.concatenate([read[d][0] for d in read], axis=2)
         live = np.arange(x.shape[1]) < lengths[:, None]
         wrong = (sigmoid(states @ self.weights["out"][:-1] + self.weights["out"][-1]) - labels) * live / live.sum()
@@ -199,9 +228,9 @@ def train(pages: int = 800, epochs: int = 6, rate: float = 0.01, batch: int = 32
         parts = page(rng)
         html = "".join(p.replace(">", ">\x02", 1) if main and not p.startswith("<ul") and not p.startswith("<table") else p.replace("<li>", "<li>\x02").replace("<td>", "<td>\x02") if main else p for p, main in parts)
         blocks = Blocks(html).found
-        labels = np.array([b[1].startswith("\x02") for b in blocks], float)
+        labels = np.array([b.text.startswith("\x02") for b in blocks], float)
         if blocks:
-            examples.append((block_vectors([(p, t.replace("\x02", "") or "x", n) for p, t, n in blocks]), labels))
+            examples.append((block_vectors([b._replace(text=b.text.replace("\x02", "") or "x") for b in blocks]), labels))
     model, order = BlockLabeller(seed), list(range(len(examples)))
     moments, step = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in model.weights.items()}, 0
     for epoch in range(epochs):
@@ -228,12 +257,15 @@ def extract(model: BlockLabeller, pages: Sequence[str | None]) -> list[str]:
     for part in slices(pages, 2_000_000):
         blocks = [Blocks(html).found for html in pages[part]]
         chosen = model.label([block_vectors(b) for b in blocks])
-        texts += ["\n".join(text for (_, text, _), main in zip(b, keep) if main) for b, keep in zip(blocks, chosen)]
+        texts += ["\n".join(block.text for block, main in zip(b, keep) if main) for b, keep in zip(blocks, chosen)]
     return texts
 
 
 def main_text(model: BlockLabeller, html: Column) -> Column:
-    """A column with the main text of ``html``."""
+    """A column with the main text of ``html``: empty for null and empty pages and those without main text.
+
+    Work grows in proportion to a page's length, and memory with the longest page.
+    """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:

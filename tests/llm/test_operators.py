@@ -4,6 +4,7 @@ All texts, pages, chats and vectors here are made up for the tests.
 """
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -272,8 +273,8 @@ def test_main_text_of_pages(spark):
 def test_a_head_left_open_hides_no_text():
     head, text = "<html><head><meta charset=utf-8>\n<title>The <b>no</b></title><noscript><img src=x>no</noscript>\n", "<h1>Fish</h1><p>and <i>chips</i>"
     for page in (f"{head}<body>{text}</body></html>", f"{head}{text}</html>", f"{head}</head>{text}"):
-        assert [b[1] for b in html_text.Blocks(page).found] == ["Fish", "and chips"]
-    assert [b[1] for b in html_text.Blocks(f"{head}Loose words{text}").found] == ["Loose words", "Fish", "and chips"]
+        assert [b.text for b in html_text.Blocks(page).found] == ["Fish", "and chips"]
+    assert [b.text for b in html_text.Blocks(f"{head}Loose words{text}").found] == ["Loose words", "Fish", "and chips"]
 
 
 def test_lstm_gradients_match_differences():
@@ -307,3 +308,16 @@ def test_held_out_documents(spark, sf_mid):
     told = queries.document_languages(spark, sf_mid).join(known, "doc_id").where("held_out")
     assert told.where("lang_pred = lang").count() >= 0.95 * told.count()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in told.select("doc_id", "held_out").collect())
+
+
+def test_large_pages_need_little_memory():
+    """A page of many blocks beside short ones, and one of list items that are never closed."""
+    model = html_text.BlockLabeller()
+    large, short, open_items = "<p>a short one.</p>" * 10_000, "<div><p>a b.</p><p>c</p></div>", "<ul>" + "<li>item" * 10_000
+    tracemalloc.start()
+    texts = html_text.extract(model, [large, *[short] * 300, open_items])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    assert texts[:2] == html_text.extract(model, [large]) + html_text.extract(model, [short])
+    assert len(html_text.Blocks(open_items).found) == 10_000
