@@ -8,7 +8,7 @@ conversations the one with the smallest id stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,10 +46,17 @@ def format_conversations(turns: DataFrame, turn_start: str = "<|im_start|>", tur
     ``turn`` (null first), then role and text; a turn logged twice counts once.  A null
     role reads ``unknown``, a null text is empty.  Rows without ``conv_id`` belong to no conversation
     and are left out.  An empty table gives an empty result.
+
+    Marks inside a role or text get a blank after their first character, so nobody can forge a turn.
     """
-    turns = turns.where("conv_id is not null").select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
+
+    def unmarked(c: str, missing: str) -> Column:
+        said = F.coalesce(c, F.lit(missing))
+        for mark in (turn_start, turn_end):
+            said = F.replace(said, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+        return said.alias(c)
+
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", unmarked("role", "unknown"), unmarked("text", ""))
     kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi")
     rendered = F.concat(F.lit(turn_start), "role", F.lit("\n"), "text", F.lit(f"{turn_end}\n"))
     said = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-(2**63))).alias("turn"), "role", F.sha2("text", 256).alias("digest"), rendered.alias("rendered"))))

@@ -38,11 +38,14 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 class LetterTable:
     """Maps code points outside words to 0, so that 0 marks a word's two ends."""
 
+    #: No letter or digit lies beyond.
+    SIZE = 0x32400
+
     def __init__(self, keep=str.isalnum):
-        self.inside = np.fromiter((keep(chr(i)) for i in range(0x30000)), bool, 0x30000)
+        self.inside = np.fromiter((keep(chr(i)) for i in range(self.SIZE)), bool, self.SIZE)
 
     def words_only(self, codes: np.ndarray) -> np.ndarray:
-        return np.where(self.inside[np.minimum(codes, 0x2FFFF)], codes, 0).astype(np.uint32)
+        return np.where(self.inside[np.minimum(codes, self.SIZE - 1)], codes, 0).astype(np.uint32)
 
 
 def word_ngrams(words: np.ndarray, owner: np.ndarray, sizes: Sequence[int], bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -143,8 +143,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> Da
     spans several.  The result has, per piece: ``doc_id``, ``start`` (the document's tokens before
     it), ``length``, ``ids`` (the tokens, four bytes each, lowest byte first), ``doc_tokens``, ``sequence_id`` and ``offset`` (its
     first token's place there).  Sequences have no gaps; all but few are full or nearly full.  An empty table gives an
-    empty result.  ``tokenizer_path`` must exist on every executor.
+    empty result.  ``tokenizer_path`` must exist on every executor.  A ``size`` below 64 is an error.
     """
+    if size < 64:
+        raise ValueError(f"sequences need at least 64 tokens, not {size}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)

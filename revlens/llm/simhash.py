@@ -110,12 +110,13 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Groups are those of ``near_duplicates``, told apart by their fingerprints, so ids may be null or repeat.
     Among rows with one id, a hash of all columns decides, alike in every run.
     """
-    keyed = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
-    fps = cut_lineage(fingerprints(keyed, id_col, text_col, words, "row_hash"))
-    key = F.struct("id", "row_hash")
-    first = fps.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), key.alias("key"))).alias("first"))
+    # xxhash64 does not take maps
+    hashed = [F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in docs.schema]
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(*hashed).alias("row_hash"))
+    fps = cut_lineage(fingerprints(rows, "id", "text", words, "row_hash"))
+    key = F.struct("id", "row_hash").alias("key")
+    first = fps.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), key)).alias("first"))
     roots = connected_components(links(fps, max_bits))
     linked = first.join(roots, first.fp == roots.node, "left")
     kept = linked.groupBy(F.coalesce("root", "fp").alias("root")).agg(F.min("first").alias("first")).select("first.key")
-    rows = keyed.withColumn("key", F.struct(F.col(id_col).cast("long").alias("id"), "row_hash"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    return rows.select("row", key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -7,7 +7,8 @@ n-grams with the word it comes from, so it scores alike even if training never s
 
 A single insult would vanish in the mean of many words, the more so where few examples teach
 its weight.  So a text is read as consecutive passages of two words and scores as its most
-toxic passage.
+toxic passage.  Training does not know which passage that is.  It starts with all passages of a text almost alike
+and gives the more toxic ones more and more weight, so that it does not settle on a chance favourite.
 """
 
 from __future__ import annotations
@@ -25,11 +26,17 @@ from pyspark.sql import functions as F
 from revlens.llm.ngrams import LetterTable, WordMemory, code_points, expand, slices, word_ngrams
 
 SIZES = (3, 4, 5)
-BITS = 18
+BITS = 20
 DIMENSIONS = 8
 PASSAGE_WORDS = 2
 #: A shorter passage is filled up with n-grams that say nothing.
 LEAST_NGRAMS = 10
+#: Share of toxic texts in each training step, as far as there are enough.
+TOXIC_SHARE = 0.3
+#: Added to the log odds: a missed toxic text does more harm than a rejected clean one.
+CAUTION = 0.5
+#: Log odds of a text without any telling word, at most.
+SAYS_NOTHING = -0.5
 
 
 @dataclass
@@ -84,11 +91,10 @@ def passages(texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return words, np.array(first, np.int64), np.array(owner, np.int64)
 
 
-def train(texts: Sequence[str | None], toxic: Sequence[int], prior: float | None = None, steps: int = 800, rate: float = 0.5, batch: int = 32, seed: int = 7) -> ToxicityModel:
-    """Fit subword vectors and softmax together, by gradient steps on each text's most toxic passage.
+def train(texts: Sequence[str | None], toxic: Sequence[int], steps: int = 800, rate: float = 0.2, batch: int = 32, seed: int = 7) -> ToxicityModel:
+    """Fit subword vectors and softmax together, by gradient steps on the passages of each text.
 
-    ``prior`` is the share of toxic texts to expect, where the sample has another share.  Without any
-    words to learn from, nothing counts as toxic.
+    A null text counts as empty.  Without any words to learn from, nothing counts as toxic.
     """
     toxic = np.asarray(toxic, np.float64)
     texts, places = [t or "" for t in texts], defaultdict()
@@ -113,9 +119,12 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], prior: float | None
     seen = [np.full(1 << BITS, 1e-8), np.full((DIMENSIONS, 2), 1e-8), np.full(2, 1e-8)]
     held = np.unique(owner)
     left, right = np.searchsorted(owner, held), np.searchsorted(owner, held, "right")
+    kinds = [np.flatnonzero(toxic[held] == 1), np.flatnonzero(toxic[held] != 1)]
+    wanted = round(batch * TOXIC_SHARE) if len(kinds[1]) else batch
+    counts = [min(wanted, len(kinds[0])), min(batch - min(wanted, len(kinds[0])), len(kinds[1]))]
     for done in range(steps):
         step = rate * (1 - done / steps)
-        some = rng.choice(len(held), min(batch, len(held)), replace=False)
+        some = np.concatenate([rng.choice(kind, count, replace=False) for kind, count in zip(kinds, counts)])
         passage = expand(left[some], (right - left)[some])
         text = np.repeat(np.arange(len(some)), (right - left)[some])
         here, place = np.unique(word[expand(first[passage], size[passage])], return_inverse=True)
@@ -126,10 +135,13 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], prior: float | None
         sums = np.bincount(by, (vectors[used] @ direction)[at], len(here))
         count = np.maximum(LEAST_NGRAMS, np.add.reduceat(grams[here][place], start))
         logits = np.add.reduceat(sums[place], start) / count + bias[1] - bias[0]
-        top = np.lexsort((-logits, text))[np.searchsorted(text, np.arange(len(some)))]
-        wrong = 1 / (1 + np.exp(-np.clip(logits[top], -30, 30))) - toxic[held[some]]
-        share = np.zeros(len(passage))
-        share[top] = wrong / count[top]
+        # from a mean over passages to little more than the most toxic one
+        heat, begin = 20 ** min(1, done / steps / 0.7), np.searchsorted(text, np.arange(len(some)))
+        weight = np.exp(heat * (logits - np.maximum.reduceat(logits, begin)[text]))
+        weight /= np.add.reduceat(weight, begin)[text]
+        pooled = np.add.reduceat(weight * logits, begin)
+        wrong = 1 / (1 + np.exp(-np.clip(pooled, -30, 30))) - toxic[held[some]]
+        share = wrong[text] * weight / count
         pull = np.bincount(at, np.bincount(place, np.repeat(share, size[passage]), len(here))[by], len(used))
         moved = np.flatnonzero(pull)
         rows, pull = used[moved], pull[moved]
@@ -142,14 +154,11 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], prior: float | None
         vectors[rows] -= (step * pull / np.sqrt(seen[0][rows]))[:, None] * direction
         softmax -= 0.1 * step * toward / np.sqrt(seen[1])
         bias -= 0.1 * step * offset / np.sqrt(seen[2])
-    shift = 0.0
-    if prior is not None and 0 < prior < 1 and 0 < toxic.mean() < 1:
-        shift = np.log(prior / (1 - prior)) - np.log(toxic.mean() / (1 - toxic.mean()))
-    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0] + shift))
+    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), min(float(bias[1] - bias[0]) + CAUTION, SAYS_NOTHING))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
-    """A column with the toxicity of ``text``, from 0 to 1."""
+    """A column with the toxicity of ``text``, from 0 to 1.  A null text counts as empty, and long ones are read whole."""
 
     weights, bias = model.weights.astype(np.float32), model.bias
 
