@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 from revlens.session import cut_lineage
 
 
+PARTS = 64
+
+
+def with_least(pairs: DataFrame) -> DataFrame:
+    """Pairs ``u``, ``n`` with ``m``, the smallest of ``u`` and all its ``n``.
+
+    A node may be near most others.  So its pairs are dealt into parts, whose minima are found and joined first.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("n"), F.lit(PARTS)))
+    parts = dealt.groupBy("u", "part").agg(F.min("n").alias("n"))
+    least = parts.groupBy("u").agg(F.least(F.min("n"), F.col("u")).alias("m"))
+    return dealt.join(parts.select("u", "part").join(least, "u"), ["u", "part"]).select("u", "n", "m")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``): the smallest node it can reach.
 
@@ -26,12 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # larger neighbours of each node move to the smallest node around it
         both = stars.union(stars.select("m", "v")).toDF("u", "n")
-        least = both.groupBy("u").agg(F.least(F.min("n"), F.col("u")).alias("m"))
-        large = both.where("n > u").join(least, "u").select(F.col("n").alias("v"), "m")
+        large = with_least(both).where("n > u").select(F.col("n").alias("u"), F.col("m").alias("n")).distinct()
         # smaller neighbours and the node itself move to the smallest of them
-        least = large.groupBy("v").agg(F.min("m").alias("least"))
-        small = large.join(least, "v").select(F.col("m").alias("v"), F.col("least").alias("m"))
-        stars = cut_lineage(small.where("v <> m").union(least).distinct())
+        small = with_least(large)
+        moved = small.select(F.col("n").alias("v"), "m").union(small.select("u", "m"))
+        stars = cut_lineage(moved.where("v <> m").distinct())
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "m"))).first()
         if state == before:
             return stars.union(stars.select("m", "m").distinct()).toDF("node", "root")
