@@ -61,14 +61,14 @@ def sequences(texts: Sequence[list[bytes]], depth: int) -> tuple[np.ndarray, np.
     return codes[real], sizes
 
 
-def in_slices(texts: pa.ChunkedArray) -> Iterator[list[list[bytes]]]:
-    """The words of consecutive texts, about ``SLICE_BYTES`` together, so that working memory stays small."""
+def in_slices(texts: pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[list[list[bytes]]]:
+    """The words of consecutive texts, about ``size`` bytes together, so that working memory stays small."""
     some, held = [], 0
     for text in texts:
         text = text.as_py() or b""
         some.append(words_of(text))
         held += len(text)
-        if held >= SLICE_BYTES:
+        if held >= size:
             yield some
             some, held = [], 0
     if some:
@@ -147,8 +147,9 @@ def block_scores(depth: int):
         codes, p = for_bytes["sequence"].to_numpy(), for_bytes["answer"].to_numpy()
         order = np.argsort(codes)
         codes, p = codes[order], np.log10(p[order])
+        del answers, for_words, for_bytes, order
         found = []
-        for some in in_slices(texts["text"]):
+        for some in in_slices(texts["text"], SLICE_BYTES // 4):
             tokens = np.fromiter(map(len, some), np.int64, len(some))
             place = np.fromiter(map(places.__getitem__, chain.from_iterable(some)), np.int32, tokens.sum())
             starts = np.cumsum(tokens) - tokens
