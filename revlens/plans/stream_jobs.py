@@ -1,6 +1,6 @@
 """Streaming versions of the review jobs, run over the tables in ``data_dir``.
 
-Each job streams the table file (one micro-batch per file), keeps its
+Each job streams the files of the table, as many to a batch as their size allows, keeps its
 checkpoint and outputs in a fresh folder under the session's checkpoint
 directory, runs until every available row is processed, and returns the final
 result.  The ``revlens.streaming.jobs.run_*`` functions take explicit folders
@@ -23,13 +23,13 @@ def stream_source(data_dir: str, name: str) -> str:
 
 def review_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid feed events appended to a table as the feed streams in; rejects quarantined."""
-    return jobs.run_feed_ingest(spark, stream_source(data_dir, "review_feed"), new_run_dir(spark, "feed-ingest"))
+    return jobs.run_feed_ingest(spark, stream_source(data_dir, "review_feed"), new_run_dir(spark, "feed-ingest"), files_per_batch=None)
 
 
 def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events merged into the current reviews table as the feed streams in."""
     return jobs.run_feed_upsert(
-        spark, tables.reviews(spark, data_dir), stream_source(data_dir, "review_feed"), new_run_dir(spark, "feed-upsert")
+        spark, tables.reviews(spark, data_dir), stream_source(data_dir, "review_feed"), new_run_dir(spark, "feed-upsert"), files_per_batch=None
     )
 
 
@@ -62,13 +62,13 @@ def daily_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per user, built from single events as they stream in, late ones included."""
-    return jobs.run_user_visits(spark, stream_source(data_dir, "events"), new_run_dir(spark, "visits"))
+    return jobs.run_user_visits(spark, stream_source(data_dir, "events"), new_run_dir(spark, "visits"), files_per_batch=None)
 
 
 def quickly_removed_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews removed by the feed within a year of being written, matched while both stream in."""
     return jobs.run_quick_removals(
-        spark, stream_source(data_dir, "reviews"), stream_source(data_dir, "review_feed"), new_run_dir(spark, "removals")
+        spark, stream_source(data_dir, "reviews"), stream_source(data_dir, "review_feed"), new_run_dir(spark, "removals"), files_per_batch=None
     )
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over reviews and the review feed.
 
-Every job reads a file source (one micro-batch per file with
-``maxFilesPerTrigger``), keeps its progress in a checkpoint folder and writes
+Every job reads a file source in batches of ``files_per_batch`` files, or of about
+``BATCH_BYTES`` if that is None, keeps its progress in a checkpoint folder and writes
 through ``foreachBatch`` into outputs that tolerate a replayed batch:
 
 * appends go to a per-batch folder that a replay overwrites;
@@ -37,11 +37,17 @@ from revlens.sources import feed as fd
 from revlens.sources.tables import EVENTS_SCHEMA, REVIEW_FEED_SCHEMA, REVIEWS_SCHEMA
 
 PROFILE_TOP_K = 20
+#: Every batch commits its state and publishes whole tables, whatever its size, so a backlog of many files is read in few batches.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A parquet file stream (``source`` is a folder or a glob of files)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A parquet file stream (``source`` is a folder or a glob of files).
+
+    Without ``files_per_batch``, a batch takes waiting files up to ``BATCH_BYTES``, and one at least.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -77,7 +83,7 @@ def _publisher(builder: Callable[[DataFrame], DataFrame], folder: str) -> Callab
 # ---------------------------------------------------------------- feed
 
 
-def run_feed_ingest(spark: SparkSession, feed_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_feed_ingest(spark: SparkSession, feed_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Append valid review events to ``root/events`` and rejects (with reason) to
     ``root/quarantine``; returns the events table."""
     stream = read_stream(spark, feed_source, REVIEW_FEED_SCHEMA, files_per_batch)
@@ -96,7 +102,7 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
     return spark.read.parquet(folder).select(*columns)
 
 
-def run_feed_upsert(spark: SparkSession, reviews: DataFrame, feed_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_feed_upsert(spark: SparkSession, reviews: DataFrame, feed_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Merge feed events into the reviews table at ``root/reviews``, which
     starts as the latest version of each review; returns the table."""
     path = f"{root}/reviews"
@@ -144,7 +150,7 @@ def profile_from_counts(counts: DataFrame, k: int = PROFILE_TOP_K) -> DataFrame:
     )
 
 
-def run_review_profile(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_review_profile(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep the review profile current; each batch publishes it under ``root/profile``."""
     stream = read_stream(spark, reviews_source, REVIEWS_SCHEMA, files_per_batch)
     tags = F.array(
@@ -175,7 +181,7 @@ def ranked_state_averages(sums: DataFrame) -> DataFrame:
 
 
 def run_state_averages(
-    spark: SparkSession, reviews_source: str, businesses: DataFrame, root: str, files_per_batch: int = 1
+    spark: SparkSession, reviews_source: str, businesses: DataFrame, root: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Mean stars per state (as stored) against a fixed listing table."""
     stream = read_stream(spark, reviews_source, REVIEWS_SCHEMA, files_per_batch)
@@ -195,7 +201,7 @@ def top_businesses_from_counts(counts: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.desc("n"), F.asc("business_id")], k).select(F.col("rank").cast("int"), "business_id", "n")
 
 
-def run_top_businesses(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_top_businesses(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Row counts per business kept current; each batch publishes the top 20."""
     stream = read_stream(spark, reviews_source, REVIEWS_SCHEMA, files_per_batch)
     counts = (
@@ -208,7 +214,7 @@ def run_top_businesses(spark: SparkSession, reviews_source: str, root: str, file
     return top_businesses_from_counts(table)
 
 
-def run_user_means(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_user_means(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Per-user running sums upserted into a serving table; returns user means."""
     stream = read_stream(spark, reviews_source, REVIEWS_SCHEMA, files_per_batch)
     sums = (
@@ -225,7 +231,7 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def run_daily_counts(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_daily_counts(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Reviews per UTC day of writing; late rows update their own day."""
     stream = read_stream(spark, reviews_source, REVIEWS_SCHEMA, files_per_batch)
     per_day = stream.groupBy(utc_day(F.col("date")).alias("day")).agg(
@@ -262,7 +268,7 @@ def merged_visits(earlier: DataFrame, events: DataFrame, seen: Column) -> DataFr
     return numbered.withColumn("published", F.max(F.coalesce("over", F.lit(False))).over(Window.partitionBy("user_id", "visit")))
 
 
-def run_user_visits(spark: SparkSession, events_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_user_visits(spark: SparkSession, events_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Visits per user: runs of events at most half an hour apart, however late an event arrives.
 
     Each batch merges its events with the visits of the same users and logs the visits that changed under
@@ -309,7 +315,7 @@ def run_user_visits(spark: SparkSession, events_source: str, root: str, files_pe
 # ---------------------------------------------------------------- removed reviews
 
 
-def run_quick_removals(spark: SparkSession, reviews_source: str, feed_source: str, root: str, within_days: int = 365, files_per_batch: int = 1) -> DataFrame:
+def run_quick_removals(spark: SparkSession, reviews_source: str, feed_source: str, root: str, within_days: int = 365, files_per_batch: int | None = 1) -> DataFrame:
     """Delete events of the feed with the reviews they remove, if written within ``within_days`` before the event arrived.
 
     Both tables are streams, and either side of a match may come first: Spark keeps both until the other
@@ -353,7 +359,7 @@ def rating_drops(months: DataFrame, least_rows: int = 3, least_drop: float = 1.0
     return compared.where((F.col("n") >= least_rows) & (F.col("_n") >= least_rows) & fell).drop("_n")
 
 
-def run_rating_drop_alerts(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_rating_drop_alerts(spark: SparkSession, reviews_source: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Alerts for listings whose ratings of one month fall a full star below all earlier ones.
 
     After each batch, ``root/alerts`` gets the alerts of the listings it touched that are new or changed, and those

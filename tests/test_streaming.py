@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from revlens.plans import feed_jobs as fj
 from revlens.plans import review_stats as rs
 from revlens.plans import states as st
 from revlens.plans import stream_jobs as sj
+from revlens.session import work_dir
 from revlens.sources import change_log, tables
 from revlens.streaming import jobs
 from sqlcheck import assert_same, normalised_rows
@@ -30,6 +32,24 @@ def test_stream_final_equals_batch(spark, sf_odd, job, sql):
     assert_same(job(spark, sf_odd), sf_odd, sql)
 
 
+BACKLOGS = [
+    (sj.quickly_removed_reviews_stream, "removals"),
+]
+
+
+@pytest.mark.parametrize("job,run", BACKLOGS, ids=[c[0].__name__ for c in BACKLOGS])
+def test_small_files_share_a_batch(spark, sf_mid, scratch_dir, job, run):
+    for name in ("reviews", "review_feed", "businesses"):
+        tables.read_table(spark, sf_mid, name).repartition(4).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    folder = urlparse(work_dir(spark)).path
+    earlier = set(os.listdir(folder))
+    assert normalised_rows(job(spark, scratch_dir).collect()) == normalised_rows(job(spark, sf_mid).collect())
+    runs = [r for r in os.listdir(folder) if r not in earlier and r.startswith(f"{run}-")]
+    assert len(runs) == 2
+    for r in runs:
+        assert [c for c in os.listdir(os.path.join(folder, r, "_checkpoint", "commits")) if c.isdigit()] == ["0"]
+
+
 def test_feed_streams_equal_batch(spark, sf_mid):
     ingest = sj.review_feed_stream_ingest(spark, sf_mid)
     assert normalised_rows(ingest.collect()) == normalised_rows(fj.ingest_review_feed(spark, sf_mid).collect())
