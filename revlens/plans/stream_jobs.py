@@ -74,7 +74,7 @@ def quickly_removed_reviews_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def rating_drop_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose ratings of one month fell a full star below all earlier ones, kept current while reviews stream in."""
-    return jobs.run_rating_drop_alerts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "rating-drops"))
+    return jobs.run_rating_drop_alerts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "rating-drops"), files_per_batch=None)
 
 
 DAILY_REVIEW_COUNTS_STREAM_SQL = """
