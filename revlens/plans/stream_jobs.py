@@ -35,7 +35,7 @@ def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-metric review profile kept current while reviews stream in."""
-    return jobs.run_review_profile(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "profile"))
+    return jobs.run_review_profile(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "profile"), files_per_batch=None)
 
 
 def state_average_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ def test_stream_final_equals_batch(spark, sf_odd, job, sql):
 BACKLOGS = [
     (sj.quickly_removed_reviews_stream, "removals"),
     (sj.rating_drop_alerts_stream, "rating-drops"),
+    (sj.review_profile_stream, "profile"),
 ]
 
 
