@@ -47,7 +47,7 @@ def state_average_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_businesses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most-reviewed businesses kept current while reviews stream in."""
-    return jobs.run_top_businesses(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "top-businesses"))
+    return jobs.run_top_businesses(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "top-businesses"), files_per_batch=None)
 
 
 def user_mean_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ BACKLOGS = [
     (sj.quickly_removed_reviews_stream, "removals"),
     (sj.rating_drop_alerts_stream, "rating-drops"),
     (sj.review_profile_stream, "profile"),
+    (sj.top_businesses_stream, "top-businesses"),
 ]
 
 
