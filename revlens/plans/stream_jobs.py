@@ -52,7 +52,7 @@ def top_businesses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_mean_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean stars in a serving table kept current while reviews stream in."""
-    return jobs.run_user_means(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "user-means"))
+    return jobs.run_user_means(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "user-means"), files_per_batch=None)
 
 
 def daily_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ BACKLOGS = [
     (sj.rating_drop_alerts_stream, "rating-drops"),
     (sj.review_profile_stream, "profile"),
     (sj.top_businesses_stream, "top-businesses"),
+    (sj.user_mean_stars_stream, "user-means"),
 ]
 
 
