@@ -57,7 +57,7 @@ def user_mean_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per UTC day of writing, late rows included, while reviews stream in."""
-    return jobs.run_daily_counts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "daily"))
+    return jobs.run_daily_counts(spark, stream_source(data_dir, "reviews"), new_run_dir(spark, "daily"), files_per_batch=None)
 
 
 def user_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:

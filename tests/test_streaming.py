@@ -38,6 +38,7 @@ BACKLOGS = [
     (sj.review_profile_stream, "profile"),
     (sj.top_businesses_stream, "top-businesses"),
     (sj.user_mean_stars_stream, "user-means"),
+    (sj.daily_review_counts_stream, "daily"),
 ]
 
 
