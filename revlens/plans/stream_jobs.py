@@ -41,7 +41,7 @@ def review_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_average_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """State averages kept current while reviews stream in against the listings."""
     return jobs.run_state_averages(
-        spark, stream_source(data_dir, "reviews"), tables.businesses(spark, data_dir), new_run_dir(spark, "states")
+        spark, stream_source(data_dir, "reviews"), tables.businesses(spark, data_dir), new_run_dir(spark, "states"), files_per_batch=None
     )
 
 

@@ -39,6 +39,7 @@ BACKLOGS = [
     (sj.top_businesses_stream, "top-businesses"),
     (sj.user_mean_stars_stream, "user-means"),
     (sj.daily_review_counts_stream, "daily"),
+    (sj.state_average_stars_stream, "states"),
 ]
 
 
