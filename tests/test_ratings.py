@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import neighbours
 from revlens.operators import recommend as rec
 from revlens.plans import rating_jobs as rj
 from revlens.sources import tables
 from revlens.operators.relational import clean_requests, training_rows
+from sqlcheck import normalised_rows
 
 RATINGS = {
     "u1": {"a": 3, "b": 2, "c": 1},
@@ -167,3 +169,13 @@ def test_similar_tastes_equal_all_pairs(spark):
                 want[f"u{i:02}", f"u{j:02}"] = (int((~np.isnan(stars[i]) & ~np.isnan(stars[j])).sum()), round(cosine, 9))
     got = rec.similar_tastes(spark.createDataFrame(rows, "user_id string, business_id string, r double"), 0.6).collect()
     assert len(want) > 20 and {(r.user_id_1, r.user_id_2): (r.n_common, round(r.similarity, 9)) for r in got} == want
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
+def test_neighbour_weights_equal_those_of_listed_pairs(spark, request, which, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_AT_ONCE", 500)
+    data_dir = request.getfixturevalue(which)
+    ratings = rec.pair_ratings(training_rows(tables.reviews(spark, data_dir)))
+    requests = clean_requests(tables.rating_requests(spark, data_dir))
+    want = rec.pearson_weights(ratings, rec.neighbour_pairs(requests, ratings, include_self=False))
+    assert normalised_rows(neighbours.neighbour_weights(ratings, requests).collect()) == normalised_rows(want.collect())
