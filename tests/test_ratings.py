@@ -54,6 +54,13 @@ def test_user_cf_golden(train, requests):
     assert got[3] == 3.0 and got[4] == 3.0
 
 
+def test_several_cutoffs_equal_single_ones(train, requests):
+    got = rec.predict_user_cf_by_cutoff(train, requests, [0.9, 0, 2.5])
+    assert got.count() == 3 * len(REQUESTS)
+    for cutoff in (0.0, 0.9, 2.5):
+        assert _by_id(got.where(F.col("cutoff") == cutoff)) == pytest.approx(_by_id(rec.predict_user_cf(train, requests, cutoff)))
+
+
 def test_user_mean_golden_and_unreachable_threshold(train, requests):
     mean = _by_id(rec.predict_user_mean(train, requests, 3.6))
     assert mean[1] == pytest.approx(2.0) and mean[2] == pytest.approx(4.666667, abs=1e-6)
