@@ -186,3 +186,12 @@ def test_neighbour_weights_equal_those_of_listed_pairs(spark, request, which, mo
     requests = clean_requests(tables.rating_requests(spark, data_dir))
     want = rec.pearson_weights(ratings, rec.neighbour_pairs(requests, ratings, include_self=False))
     assert normalised_rows(neighbours.neighbour_weights(ratings, requests).collect()) == normalised_rows(want.collect())
+
+
+def test_item_cf_is_user_cf_turned_round(train, requests, monkeypatch):
+    met = []
+    monkeypatch.setattr(rec, "neighbour_offsets", lambda *a: met.append(a) or neighbours.neighbour_offsets(*a))
+    turn = {"user_id": "business_id", "business_id": "user_id"}
+    turned = [df.withColumnsRenamed(turn) for df in (train, requests)]
+    assert _by_id(rec.predict_item_cf(*turned)) == pytest.approx(_by_id(rec.predict_user_cf(train, requests)))
+    assert len(met) == 2  # neither shuffles pairs
