@@ -195,3 +195,11 @@ def test_item_cf_is_user_cf_turned_round(train, requests, monkeypatch):
     turned = [df.withColumnsRenamed(turn) for df in (train, requests)]
     assert _by_id(rec.predict_item_cf(*turned)) == pytest.approx(_by_id(rec.predict_user_cf(train, requests)))
     assert len(met) == 2  # neither shuffles pairs
+
+
+def test_prediction_errors_need_no_listed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(rec, "pearson_weights", None)
+    rows = [(f"u{i % 5}", f"b{i % 7}", 1.0 + i % 4, i) for i in range(60)]
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string, stars double, t long").withColumn("date", F.timestamp_seconds("t"))
+    row = rj.prediction_errors(reviews, datetime.fromtimestamp(40, timezone.utc)).first()
+    assert (row.n_train, row.n_held_out) == (40, 20) and row.rmse_user_cf > 0
