@@ -191,8 +191,7 @@ def test_neighbour_weights_equal_those_of_listed_pairs(spark, request, which, mo
 def test_item_cf_is_user_cf_turned_round(train, requests, monkeypatch):
     met = []
     monkeypatch.setattr(rec, "neighbour_offsets", lambda *a: met.append(a) or neighbours.neighbour_offsets(*a))
-    turn = {"user_id": "business_id", "business_id": "user_id"}
-    turned = [df.withColumnsRenamed(turn) for df in (train, requests)]
+    turned = [df.select(F.col("user_id").alias("business_id"), F.col("business_id").alias("user_id"), *{"request_id", "stars"} & set(df.columns)) for df in (train, requests)]
     assert _by_id(rec.predict_item_cf(*turned)) == pytest.approx(_by_id(rec.predict_user_cf(train, requests)))
     assert len(met) == 2  # neither shuffles pairs
 
