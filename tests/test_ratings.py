@@ -2,6 +2,7 @@ import math
 from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +203,41 @@ def test_prediction_errors_need_no_listed_pairs(spark, monkeypatch):
     reviews = spark.createDataFrame(rows, "user_id string, business_id string, stars double, t long").withColumn("date", F.timestamp_seconds("t"))
     row = rj.prediction_errors(reviews, datetime.fromtimestamp(40, timezone.utc)).first()
     assert (row.n_train, row.n_held_out) == (40, 20) and row.rmse_user_cf > 0
+
+
+def _block_rows(stars):
+    """Users with these stars (nan: not rated), who all ask for the first and the last business."""
+    rated = [np.flatnonzero(~np.isnan(row)) for row in stars]
+    columns = {
+        "user_id": pa.array(range(len(stars))),
+        "mean": pa.array(np.nanmean(stars, axis=1)),
+        "businesses": pa.array([r.tolist() for r in rated], pa.list_(pa.int32())),
+        "stars": pa.array([row[r].tolist() for row, r in zip(stars, rated)], pa.list_(pa.float64())),
+        "wanted": pa.array([[0, stars.shape[1] - 1]] * len(stars), pa.list_(pa.int32())),
+    }
+    return pa.table(columns)
+
+
+def test_users_who_share_only_popular_businesses_are_not_paired():
+    stars = np.random.default_rng(3).integers(1, 6, (500, 3)).astype(float)
+    rows = _block_rows(stars)
+    block, visitors = neighbours.Block(rows, neighbours.MOST_POPULAR), rows.to_batches()[0]
+    assert sum(len(keys) for keys, *_ in block.compare(visitors, block.meet_patterns(visitors))) == 0
+
+
+@pytest.mark.parametrize("n_popular", [1, 4, 8])
+def test_comparing_patterns_equals_comparing_pairs(n_popular, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_AT_ONCE", 300)
+    rng = np.random.default_rng(4)
+    stars = rng.integers(1, 6, (120, 20)).astype(float)
+    stars[rng.random(stars.shape) > np.linspace(0.9, 0.1, 20)] = np.nan
+    stars[:, 3] = 4.0
+    rows = _block_rows(stars)
+
+    def sums(n):
+        found = neighbours._offsets([0.0, 0.5, 2.5])(neighbours.Block(rows, n), rows.to_batches()[0])
+        return {(r["user_id"], r["code"], r["cutoff"]): (r["num"], r["den"]) for batch in found for r in batch.to_pylist()}
+
+    by_pattern, by_pair = sums(n_popular), sums(0)
+    assert by_pair and by_pattern.keys() == by_pair.keys()
+    assert all(by_pattern[k] == pytest.approx(by_pair[k], abs=1e-9) for k in by_pair)
